@@ -26,3 +26,25 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     """Write ``df`` as Parquet and return the table read back (lineage cut)."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows of ``df`` whose key is not in the table at ``path`` yet.
+
+    Running it again with the same rows adds nothing, so a job that is retried
+    after a failure, or a stream that replays a batch, cannot double rows.
+    ``df`` must hold at most one row per key.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        existing = spark.read.parquet(path).select(*keys)
+        df = df.join(existing, list(keys), "left_anti")
+    df.write.mode("append").parquet(path)
