@@ -46,3 +46,33 @@ def flag_mean_ratio(df: DataFrame, factor: float = 6.2, score: str = "score",
 def select_outliers(df: DataFrame, cols: Sequence[str], flag: str = "is_outlier") -> DataFrame:
     """The flagged rows, projected to ``cols``."""
     return df.where(F.col(flag)).select(*cols)
+
+
+def collect_cluster_stats(df: DataFrame, by: str = "cluster", score: str = "score"
+                          ) -> dict[int, tuple[float | None, float | None]]:
+    """Per-cluster (mean, sample deviation) as driver-side numbers, one entry per cluster."""
+    rows = cluster_score_stats(df, by, score).collect()
+    return {r[by]: (r["score_mean"], r["score_std"]) for r in rows}
+
+
+def with_stats_literal(df: DataFrame, stats: dict[int, tuple[float | None, float | None]],
+                       by: str = "cluster") -> DataFrame:
+    """Attach collected statistics by looking the cluster number up in two literal arrays.
+
+    Cluster numbers run from 0 to k-1, so the arrays hold at most k values;
+    the rows need no join and no second pass over the data.
+    """
+    size = (max(stats) + 1) if stats else 0
+    means = [None] * size
+    stds = [None] * size
+    for c, (m, s) in stats.items():
+        means[c], stds[c] = m, s
+
+    def table(values):
+        if not values:
+            return F.array().cast("array<double>")
+        return F.array(*[F.lit(v).cast("double") for v in values])
+
+    key = F.col(by)
+    return (df.withColumn("score_mean", F.get(table(means), key))
+              .withColumn("score_std", F.get(table(stds), key)))

@@ -11,9 +11,10 @@ Neighbour detector
     every row is scored by its mean squared distance to the 2nd..5th nearest
     sampled rows, and ``score > factor·mean`` within the final cluster.
 
-Only k centres, 2·d bounds, k sizes and (after a size check) the sample reach
-the driver. Statistics come back to the rows as a broadcast of at most k
-rows, so the points are never shuffled by cluster.
+Only k centres, 2·d bounds, k sizes, k per-cluster statistics and (after a
+size check) the sample reach the driver. Statistics go back to the rows as
+literal arrays indexed by cluster number, so the points are never shuffled
+by cluster and the returned plan reads the data once.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def centroid_outliers(
     if model.k == 0:
         return Detection(_empty_scored(rows), model, bounds)
     scored = cl.assign_clusters(rows, model, distance_out="score")
-    scored = sc.with_cluster_stats(scored, "cluster")
+    scored = sc.with_stats_literal(scored, sc.collect_cluster_stats(scored, "cluster"), "cluster")
     scored = sc.flag_sigma(scored, factor) if rule == "sigma" else sc.flag_mean_ratio(scored, factor)
     return Detection(scored, model, bounds)
 
@@ -172,6 +173,7 @@ def knn_outliers(
     finally:
         cached.unpersist()
     scored = spark.read.parquet(f"{base}/scored")
-    scored = sc.with_cluster_stats(scored, "final_cluster")
+    stats = sc.collect_cluster_stats(scored, "final_cluster")
+    scored = sc.with_stats_literal(scored, stats, "final_cluster")
     scored = sc.flag_mean_ratio(scored, factor)
     return Detection(scored, model, bounds, sizes, micro, path)

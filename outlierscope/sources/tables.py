@@ -23,9 +23,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a data folder."""
-    return spark.read.parquet(table_path(folder, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan yields fewer partitions.
+
+    A small table stored as one Parquet row group is read by a single task;
+    large inputs already split into many partitions and pass through unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """The Parquet table ``name`` of a data folder, spread over the cores if it is tiny."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_rows else df
 
 
 def _feature_order(name: str):
@@ -62,8 +75,8 @@ def saved_centres(centres: DataFrame, model_id: int) -> KMeansModel:
 def load_saved_model(spark: SparkSession, folder: str, model_id: int,
                      centres: str = "saved_centres", bounds: str = "saved_bounds") -> SavedModel:
     """Bounds (in feature order) and centres (by cluster number) of one saved model."""
-    b = saved_bounds(read_table(spark, folder, bounds), model_id)
-    m = saved_centres(read_table(spark, folder, centres), model_id)
+    b = saved_bounds(read_table(spark, folder, bounds, spread_rows=False), model_id)
+    m = saved_centres(read_table(spark, folder, centres, spread_rows=False), model_id)
     if m.k and m.dim != len(b.features):
         raise ValueError(f"model {model_id}: centres have {m.dim} values for {len(b.features)} features")
     return SavedModel(model_id, b, m)
