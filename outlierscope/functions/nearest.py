@@ -31,6 +31,18 @@ _LABEL = T.StructType([
 _ROWS_PER_STEP = 8192
 
 
+def features_matrix(col, dim: int) -> np.ndarray:
+    """An Arrow ``list<double>`` column as an (rows × dim) float64 matrix."""
+    import pyarrow as pa
+
+    if isinstance(col, pa.ChunkedArray):
+        col = col.combine_chunks()
+    if len(col) == 0:
+        return np.empty((0, dim))
+    vals = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    return vals.reshape(-1, dim)
+
+
 def sqdist_matrix(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """(rows × k) squared distances, coordinates added left to right."""
     diff = x[:, 0:1] - centers[None, :, 0]

@@ -10,8 +10,8 @@ Two fitting methods:
     distance, number) and moves each centre to
     ``double(sum(floor(v·1e9))) / count / 1e9``; integer sums are exact in
     any order. A centre without rows stays where it is. Every round is one
-    scan whose aggregate has at most k groups, so only k·(d+1) partial sums
-    per task cross the shuffle.
+    pass in which each Arrow batch labels its rows and emits at most k·d
+    partial sums, so only those cross the shuffle.
 
 ``mllib``
     ``pyspark.ml.clustering.KMeans`` (k-means|| initialisation), which depends
@@ -23,14 +23,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outlierscope.functions.distance import coords, sqdist_to_own_center
-from outlierscope.functions.nearest import nearest_center
 from outlierscope.functions.hashing import TWO_POW_32, init_key
+from outlierscope.functions.nearest import features_matrix, nearest_center, nearest_labels
 
 # Centre update works on integers: floor(v * FIXED_POINT), summed exactly.
 FIXED_POINT = 1e9
@@ -108,30 +110,59 @@ def _initial_centers(
         frac = min(1.0, frac * 4.0)
 
 
+_ROUND_SCHEMA = "c int, j int, n long, hi long, lo long"
+
+
+def _round_kernel(centers: list[list[float]], features: str, dim: int):
+    """Per Arrow batch: label rows, then emit per-(cluster, coordinate) partial sums.
+
+    ``floor(v·1e9)`` is split into a high and a low part, each summed exactly
+    in int64; only k·d small rows per batch leave the Python worker.
+    """
+    table = np.asarray(centers, dtype=np.float64)
+    k = len(table)
+
+    def kernel(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = features_matrix(batch.column(features), dim)
+            idx, _, valid = nearest_labels(x, table)
+            idx, x = idx[valid], x[valid]
+            fixed = np.floor(x * FIXED_POINT).astype(np.int64)
+            hi = np.zeros((k, dim), dtype=np.int64)
+            lo = np.zeros((k, dim), dtype=np.int64)
+            np.add.at(hi, idx, fixed >> _LOW_BITS)
+            np.add.at(lo, idx, fixed & _LOW_MASK)
+            counts = np.bincount(idx, minlength=k)
+            cs = np.repeat(np.nonzero(counts)[0], dim)
+            js = np.tile(np.arange(dim), len(np.nonzero(counts)[0]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cs, pa.int32()), pa.array(js, pa.int32()),
+                 pa.array(counts[cs], pa.int64()), pa.array(hi[cs, js], pa.int64()),
+                 pa.array(lo[cs, js], pa.int64())],
+                names=["c", "j", "n", "hi", "lo"])
+
+    return kernel
+
+
 def _lloyd_round(points: DataFrame, centers: list[list[float]], features: str) -> list[list[float]]:
     dim = len(centers[0])
-    xs = coords(features, dim)
-    labelled = points.select(
-        nearest_center(xs, centers)["c"].alias("_c"),
-        *[F.floor(x * F.lit(FIXED_POINT)).alias(f"_v{j}") for j, x in enumerate(xs)],
-    )
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for j in range(dim):
-        v = F.col(f"_v{j}")
-        aggs.append(F.sum(F.shiftright(v, _LOW_BITS)).alias(f"_hi{j}"))
-        aggs.append(F.sum(v.bitwiseAND(F.lit(_LOW_MASK))).alias(f"_lo{j}"))
-    sums = {r["_c"]: r for r in labelled.groupBy("_c").agg(*aggs).collect()}
+    partial = points.select(features).mapInArrow(_round_kernel(centers, features, dim), _ROUND_SCHEMA)
+    sums = partial.groupBy("c", "j").agg(
+        F.sum("n").alias("n"), F.sum("hi").alias("hi"), F.sum("lo").alias("lo")).collect()
+    totals: dict[int, dict[int, int]] = {}
+    counts: dict[int, int] = {}
+    for r in sums:
+        totals.setdefault(r["c"], {})[r["j"]] = (r["hi"] << _LOW_BITS) + r["lo"]
+        counts[r["c"]] = r["n"]
     new = []
     for i, c in enumerate(centers):
-        r = sums.get(i)
-        if r is None:
+        if i not in counts:
             new.append(list(c))
             continue
-        n = r["_n"]
-        new.append([
-            float((r[f"_hi{j}"] << _LOW_BITS) + r[f"_lo{j}"]) / n / FIXED_POINT
-            for j in range(dim)
-        ])
+        n = counts[i]
+        new.append([float(totals[i][j]) / n / FIXED_POINT for j in range(dim)])
     return new
 
 

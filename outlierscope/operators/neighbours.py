@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from outlierscope.functions.nearest import features_matrix
 from outlierscope.session import fresh_dir
 
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -75,13 +76,6 @@ def _mean_after_skip(best: np.ndarray, seen: int, skip: int, neighbors: int) ->
     return total / count
 
 
-def _features_matrix(col: pa.Array, dim: int) -> np.ndarray:
-    if isinstance(col, pa.ChunkedArray):
-        col = col.combine_chunks()
-    vals = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    return vals.reshape(-1, dim)
-
-
 def _make_kernel(source, dim: int, skip: int, neighbors: int, features: str,
                  cluster: str | None, out: str):
     """Build the ``mapInArrow`` function; ``source`` yields sample chunks for a cluster (or all)."""
@@ -104,7 +98,7 @@ def _make_kernel(source, dim: int, skip: int, neighbors: int, features: str,
             if n == 0:
                 scores = np.empty(0)
             else:
-                x = _features_matrix(batch.column(features), dim)
+                x = features_matrix(batch.column(features), dim)
                 if cluster is None:
                     scores = score_rows(x, None)
                 else:
@@ -178,7 +172,7 @@ class _TableSample:
             columns=[self.features], filter=self._filter(), batch_size=_CHUNK_ROWS)
         for b in scanner.to_batches():
             if b.num_rows:
-                yield _features_matrix(b.column(0), self.dim)
+                yield features_matrix(b.column(0), self.dim)
 
 
 class _TableSource:
@@ -214,7 +208,7 @@ def sample_knn_distance(
     n_sample = sample.count()
     if n_sample * (dim + 1) * 8 <= max_broadcast_bytes:
         table = sample.toArrow()
-        feats = (_features_matrix(table.column(features), dim) if n_sample
+        feats = (features_matrix(table.column(features), dim) if n_sample
                  else np.empty((0, dim)))
         labels = (table.column(within).to_numpy(zero_copy_only=False).astype(np.int64)
                   if within else np.zeros(n_sample, dtype=np.int64))
