@@ -1,31 +1,42 @@
 """Continuous scoring of arriving points against a saved model.
 
 Each micro-batch is scaled with the model's bounds, labelled with its
-nearest centre and scored by the squared distance to it. Scored rows are
-appended to a table tagged with the batch id (a replayed batch is skipped),
-and per-cluster running statistics (count, mean and sum of squared
-deviations, merged with the parallel-variance formula) are kept as one small
-versioned table per batch. The flags of the final result use the statistics
-over everything that has arrived, so late rows are scored like any other.
+nearest centre and scored by the squared distance to it. Scored rows go to a
+fresh attempt folder of a table partitioned by batch id and attempt; then a
+small versioned state table is written holding the per-cluster running
+statistics (count, mean and sum of squared deviations, merged with the
+parallel-variance formula) and the list of committed attempts. A batch
+replayed after it committed is skipped; an attempt cut short leaves a folder
+that no committed state names, so it is never read. Nothing is overwritten.
+The flags of the final result use the statistics over everything that has
+arrived, so late rows are scored like any other.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outlierscope.operators import clustering as cl
+from outlierscope.operators import scoring as sc
 from outlierscope.plans.saved_model import XY, scaled_usable
 from outlierscope.session import fresh_dir
 from outlierscope.sources.sinks import path_exists
 from outlierscope.sources.tables import SavedModel, load_saved_model, read_table
 
-STATS_SCHEMA = T.StructType([
-    T.StructField("cluster", T.IntegerType(), False),
-    T.StructField("n", T.LongType(), False),
-    T.StructField("mean", T.DoubleType(), False),
-    T.StructField("m2", T.DoubleType(), False),
+# One versioned table per finished batch: running statistics per cluster
+# (kind 'stat') and the attempt folders committed so far (kind 'commit').
+STATE_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType(), False),
+    T.StructField("cluster", T.IntegerType(), True),
+    T.StructField("n", T.LongType(), True),
+    T.StructField("mean", T.DoubleType(), True),
+    T.StructField("m2", T.DoubleType(), True),
+    T.StructField("batch_id", T.LongType(), True),
+    T.StructField("attempt", T.StringType(), True),
 ])
 
 
@@ -44,20 +55,30 @@ def merge_stats(old: dict[int, tuple[int, float, float]],
     return out
 
 
-def _latest_stats(spark: SparkSession, stats_root: str):
-    if not path_exists(spark, stats_root):
-        return -1, {}
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(stats_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [int(s.getPath().getName()) for s in fs.listStatus(root)
-            if s.getPath().getName().isdigit()
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    if not done:
-        return -1, {}
-    last = max(done)
-    rows = spark.read.parquet(f"{stats_root}/{last:012d}").collect()
-    return last, {r["cluster"]: (r["n"], r["mean"], r["m2"]) for r in rows}
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_state(spark: SparkSession, state_root: str):
+    """``(last batch id, stats by cluster, committed (batch_id, attempt) pairs)``."""
+    if not path_exists(spark, state_root):
+        return -1, {}, []
+    jvm, root, fs = _fs(spark, state_root)
+    versions = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        head = name.split("-", 1)[0]
+        if head.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            versions.append((int(head), name))
+    if not versions:
+        return -1, {}, []
+    last, name = max(versions)
+    rows = spark.read.schema(STATE_SCHEMA).parquet(f"{state_root}/{name}").collect()
+    stats = {r["cluster"]: (r["n"], r["mean"], r["m2"]) for r in rows if r["kind"] == "stat"}
+    commits = [(r["batch_id"], r["attempt"]) for r in rows if r["kind"] == "commit"]
+    return last, stats, commits
 
 
 def score_batch(batch: DataFrame, model: SavedModel) -> DataFrame:
@@ -69,32 +90,25 @@ def score_batch(batch: DataFrame, model: SavedModel) -> DataFrame:
 
 def run_scoring(stream: DataFrame, model: SavedModel, out: str, checkpoint: str,
                 available_now: bool = True):
-    """Start scoring the stream into ``out``/scored and ``out``/stats."""
-    scored_path, stats_root = f"{out}/scored", f"{out}/stats"
+    """Start scoring the stream into ``out``/scored and ``out``/state."""
+    scored_root, state_root = f"{out}/scored", f"{out}/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        last, stats = _latest_stats(spark, stats_root)
+        last, stats, commits = latest_state(spark, state_root)
         if batch_id <= last:
             return
-        scored = score_batch(batch, model).withColumn("batch_id", F.lit(batch_id))
-        if path_exists(spark, scored_path):
-            seen = spark.read.parquet(scored_path).where(F.col("batch_id") == batch_id)
-            if seen.limit(1).count():
-                scored = spark.read.parquet(scored_path).where(F.col("batch_id") == batch_id)
-            else:
-                scored.write.mode("append").parquet(scored_path)
-        else:
-            scored.write.mode("append").parquet(scored_path)
-        part = spark.read.parquet(scored_path).where(F.col("batch_id") == batch_id)
-        agg = part.groupBy("cluster").agg(
+        attempt = uuid.uuid4().hex
+        folder = f"{scored_root}/batch_id={batch_id}/attempt={attempt}"
+        score_batch(batch, model).write.parquet(folder)
+        agg = spark.read.parquet(folder).groupBy("cluster").agg(
             F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"),
             (F.var_pop("score") * F.count(F.lit(1))).alias("m2")).collect()
-        new = {r["cluster"]: (r["n"], r["mean"], r["m2"]) for r in agg}
-        merged = merge_stats(stats, new)
-        spark.createDataFrame(
-            [(c, n, m, m2) for c, (n, m, m2) in sorted(merged.items())], STATS_SCHEMA
-        ).coalesce(1).write.parquet(f"{stats_root}/{batch_id:012d}")
+        merged = merge_stats(stats, {r["cluster"]: (r["n"], r["mean"], r["m2"]) for r in agg})
+        rows = [("stat", c, n, m, m2, None, None) for c, (n, m, m2) in sorted(merged.items())]
+        rows += [("commit", None, None, None, None, b, a) for b, a in commits + [(batch_id, attempt)]]
+        spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.parquet(
+            f"{state_root}/{batch_id:012d}-{attempt}")
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
@@ -103,20 +117,16 @@ def run_scoring(stream: DataFrame, model: SavedModel, out: str, checkpoint: str,
 
 
 def flagged_result(spark: SparkSession, out: str, factor: float = 5.0) -> DataFrame:
-    """Scored rows with ``is_outlier`` from the latest running statistics."""
-    _, stats = _latest_stats(spark, f"{out}/stats")
-    schema = T.StructType([
-        T.StructField("cluster", T.IntegerType(), False),
-        T.StructField("score_mean", T.DoubleType(), True),
-        T.StructField("score_std", T.DoubleType(), True),
-    ])
-    rows = [(c, m, (m2 / (n - 1)) ** 0.5 if n > 1 else None) for c, (n, m, m2) in stats.items()]
-    table = spark.createDataFrame(rows, schema)
-    scored = spark.read.parquet(f"{out}/scored")
-    joined = scored.join(F.broadcast(table), "cluster", "left")
-    rule = F.col("score") > F.col("score_mean") + F.lit(float(factor)) * F.col("score_std")
-    return joined.select("point_id", "cluster", "score",
-                         F.coalesce(rule, F.lit(False)).alias("is_outlier"))
+    """Committed scored rows with ``is_outlier`` from the latest running statistics."""
+    _, stats, commits = latest_state(spark, f"{out}/state")
+    if not commits:
+        return spark.createDataFrame([], "point_id bigint, cluster int, score double, is_outlier boolean")
+    committed = spark.createDataFrame(commits, "batch_id bigint, attempt string")
+    scored = spark.read.parquet(f"{out}/scored").join(
+        F.broadcast(committed), ["batch_id", "attempt"], "left_semi")
+    table = {c: (m, (m2 / (n - 1)) ** 0.5 if n > 1 else None) for c, (n, m, m2) in stats.items()}
+    flagged = sc.flag_sigma(sc.with_stats_literal(scored, table, "cluster"), factor)
+    return flagged.select("point_id", "cluster", "score", "is_outlier")
 
 
 def point_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet",

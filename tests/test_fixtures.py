@@ -238,3 +238,12 @@ def test_report_lines(spark):
 
     df = spark.createDataFrame([(1e7, -0.5)], "x double, y double")
     assert outlier_lines(df).collect()[0]["line"] == "Outlier (x,y): ( 1.0E7 , -0.5)"
+
+
+def test_neighbour_detector_same_with_streamed_sample(spark, sf0001):
+    pts = spark.read.parquet(f"{sf0001}/points.parquet")
+    a = det.knn_outliers(pts, ["x", "y"], "point_id")
+    b = det.knn_outliers(pts, ["x", "y"], "point_id", model=a.model, bounds=a.bounds,
+                         max_broadcast_bytes=0)
+    cols = ["point_id", "final_cluster", "sampled", "score", "is_outlier"]
+    assert sorted(a.rows.select(cols).collect()) == sorted(b.rows.select(cols).collect())

@@ -54,6 +54,8 @@ def test_score_stream_matches_batch_flags(spark, sf0001):
     for i, part in enumerate(parts[1:], start=1):
         part.write.parquet(os.path.join(inbox, f"p{i}"))
     scoring.run_scoring(stream(), model, out, f"{out}/ck").awaitTermination()
+    # an attempt cut short before its state was written is never read
+    scoring.score_batch(parts[0], model).write.parquet(f"{out}/scored/batch_id=0/attempt=unfinished")
     got = sorted((r["point_id"], r["cluster"], round(r["score"], 12), r["is_outlier"])
                  for r in scoring.flagged_result(spark, out).collect())
     want = sorted((r["point_id"], r["cluster"], round(r["score"], 12), r["is_outlier"])
