@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +37,34 @@ def path_exists(spark, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+# Batches with at most this many keys look up existing keys with a broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def append_new(df: DataFrame, path: str, keys: Sequence[str],
+               max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
     """Append the rows of ``df`` whose key is not in the table at ``path`` yet.
 
     Running it again with the same rows adds nothing, so a job that is retried
     after a failure, or a stream that replays a batch, cannot double rows.
-    ``df`` must hold at most one row per key.
+    ``df`` must hold at most one row per key. When ``df`` is small (a
+    micro-batch), its keys are broadcast into a semi-join over the target's
+    key columns, so the growing target is scanned but never shuffled; a large
+    ``df`` uses a plain anti-join.
     """
     spark = df.sparkSession
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys)
-        df = df.join(existing, list(keys), "left_anti")
-    df.write.mode("append").parquet(path)
+    keys = list(keys)
+    if not path_exists(spark, path):
+        df.write.mode("append").parquet(path)
+        return
+    target = spark.read.parquet(path).select(*keys)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if staged.count() <= max_broadcast_keys:
+            existing = target.join(F.broadcast(staged.select(*keys)), keys, "left_semi")
+            new = staged.join(existing, keys, "left_anti")
+        else:
+            new = staged.join(target, keys, "left_anti")
+        new.write.mode("append").parquet(path)
+    finally:
+        staged.unpersist()

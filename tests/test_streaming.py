@@ -75,3 +75,17 @@ def test_running_statistics_merge():
     assert n == 120
     assert abs(m - both.mean()) < 1e-12
     assert abs(m2 / (n - 1) - both.var(ddof=1)) < 1e-12
+
+
+def test_append_new_adds_only_new_keys_both_ways(spark):
+    from outlierscope.sources.sinks import append_new
+
+    for limit in (0, 1000):
+        path = os.path.join(tempfile.mkdtemp(prefix="append-"), "t")
+        first = spark.createDataFrame([("a", 1, 1.0), ("a", 2, 2.0)], "source string, line_no long, x double")
+        again = spark.createDataFrame([("a", 2, 2.0), ("b", 1, 3.0)], "source string, line_no long, x double")
+        append_new(first, path, ["source", "line_no"], limit)
+        append_new(again, path, ["source", "line_no"], limit)
+        append_new(again, path, ["source", "line_no"], limit)
+        got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+        assert got == [("a", 1, 1.0), ("a", 2, 2.0), ("b", 1, 3.0)]
