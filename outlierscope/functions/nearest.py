@@ -1,12 +1,16 @@
-"""Nearest-centre labels as an Arrow-batched pandas UDF.
+"""Nearest-centre labels.
 
 Labelling a row means computing its squared distance to each of k centres
-and taking the lowest (distance, number). Written as native expressions this
-inlines k·d arithmetic terms into one generated method, which passes the JVM's
-64 KB method limit from a few dozen 2-D centres on and then falls back to
-interpreted evaluation. Here the centres (k·d numbers, fixed by the caller's
-k) travel with the UDF, only the d coordinate columns are shipped to Python,
-and numpy computes the (rows × k) distance matrix per Arrow batch.
+and taking the lowest (distance, number). For small models (k·d up to
+``NATIVE_TERMS``) this is a native expression, ``array_min`` over
+``struct(distance, number)`` candidates, which stays inside whole-stage
+codegen. For larger models the inlined k·d terms pass the JVM's 64 KB
+generated-method limit and fall back to interpreted evaluation, so the
+labels come from an Arrow-batched pandas UDF instead: the centres (k·d
+numbers, fixed by the caller's k) travel with the UDF, only the d coordinate
+columns are shipped to Python, and numpy computes the (rows × k) distance
+matrix per batch. Both add coordinates left to right and break ties towards
+the lower number, so they give identical results.
 
 The UDF is marked non-deterministic only so that the optimizer evaluates it
 once per row instead of copying it into filters it pushes down; its result
@@ -23,6 +27,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from outlierscope.functions.distance import sqdist_to_point
+
 _LABEL = T.StructType([
     T.StructField("c", T.IntegerType(), True),
     T.StructField("d", T.DoubleType(), True),
@@ -98,12 +104,41 @@ def _nearest_udf(centers: Sequence[Sequence[float]], with_own: bool):
     return F.pandas_udf(label, _LABEL).asNondeterministic()
 
 
+# Largest k·d for which the labels are computed with native expressions.
+NATIVE_TERMS = 32
+
+
+def _candidates(xs: Sequence[Column], centers: Sequence[Sequence[float]]) -> Column:
+    """``array<struct<c, d>>`` ordered by (d, c): one candidate per centre."""
+    return F.array(*[
+        F.struct(sqdist_to_point(xs, center).alias("d"), F.lit(i).alias("c"))
+        for i, center in enumerate(centers)
+    ])
+
+
+def _native(xs: Sequence[Column], centers: Sequence[Sequence[float]]) -> bool:
+    return len(centers) * len(xs) <= NATIVE_TERMS
+
+
+def _as_label(best: Column) -> Column:
+    return F.struct(best["c"].alias("c"), best["d"].alias("d"))
+
+
 def nearest_center(xs: Sequence[Column], centers: Sequence[Sequence[float]]) -> Column:
     """Struct ``(c, d)``: number and squared distance of the nearest centre."""
-    return _nearest_udf(centers, False)(*[x.cast("double") for x in xs])
+    xs = [x.cast("double") for x in xs]
+    if _native(xs, centers):
+        return _as_label(F.array_min(_candidates(xs, centers)))
+    return _nearest_udf(centers, False)(*xs)
 
 
 def nearest_other_center(xs: Sequence[Column], centers: Sequence[Sequence[float]],
                          own: Column) -> Column:
     """Struct ``(c, d)`` of the nearest centre whose number differs from ``own``."""
-    return _nearest_udf(centers, True)(own.cast("int"), *[x.cast("double") for x in xs])
+    xs = [x.cast("double") for x in xs]
+    if _native(xs, centers):
+        if len(centers) < 2:
+            return F.lit(None).cast(_LABEL)
+        ranked = F.sort_array(_candidates(xs, centers))
+        return _as_label(F.when(ranked[0]["c"] == own, ranked[1]).otherwise(ranked[0]))
+    return _nearest_udf(centers, True)(own.cast("int"), *xs)

@@ -247,3 +247,42 @@ def test_neighbour_detector_same_with_streamed_sample(spark, sf0001):
                          max_broadcast_bytes=0)
     cols = ["point_id", "final_cluster", "sampled", "score", "is_outlier"]
     assert sorted(a.rows.select(cols).collect()) == sorted(b.rows.select(cols).collect())
+
+
+def test_native_and_arrow_labels_agree_including_ties(spark):
+    from outlierscope.functions import nearest
+
+    # coordinates on a coarse grid so that equal distances to two centres occur
+    rng = np.random.default_rng(7)
+    pts = [([float(a), float(b)],) for a, b in rng.integers(0, 5, (300, 2)) / 4]
+    centres = [[0.0, 0.0], [0.5, 0.5], [1.0, 0.0], [0.5, 0.0]]
+    df = spark.createDataFrame(pts, "features array<double>")
+    xs = [F.col("features")[0], F.col("features")[1]]
+    native = df.select("features", nearest.nearest_center(xs, centres).alias("n"),
+                       nearest.nearest_other_center(xs, centres, F.lit(1)).alias("o"))
+    saved = nearest.NATIVE_TERMS
+    nearest.NATIVE_TERMS = 0
+    try:
+        arrow = df.select("features", nearest.nearest_center(xs, centres).alias("n"),
+                          nearest.nearest_other_center(xs, centres, F.lit(1)).alias("o"))
+        a = sorted((tuple(r["features"]), r["n"]["c"], r["n"]["d"], r["o"]["c"]) for r in native.collect())
+        b = sorted((tuple(r["features"]), r["n"]["c"], r["n"]["d"], r["o"]["c"]) for r in arrow.collect())
+    finally:
+        nearest.NATIVE_TERMS = saved
+    assert a == b
+
+
+def test_neighbour_score_agrees_with_sql_form(spark, sf0001):
+    from outlierscope.plans import saved_model
+
+    _, labelled = saved_model._model4_labelled(spark, sf0001, 1)
+    sample = [tuple(r["features"]) for r in labelled.where("sampled").select("features").collect()]
+    lit = F.array(*[F.array(F.lit(a), F.lit(b)) for a, b in sample])
+    dists = F.transform(lit, lambda s: (F.col("features")[0] - s[0]) * (F.col("features")[0] - s[0])
+                        + (F.col("features")[1] - s[1]) * (F.col("features")[1] - s[1]))
+    picked = F.slice(F.sort_array(dists), 2, 4)
+    sql_form = labelled.select("point_id", F.aggregate(picked, F.lit(0.0), lambda a, b: a + b)
+                               .alias("total"), F.size(picked).alias("n"))
+    arrow = {r["point_id"]: r["score"] for r in saved_model.sample_knn_distance(spark, sf0001).collect()}
+    for r in sql_form.collect():
+        assert arrow[r["point_id"]] == pytest.approx(r["total"] / r["n"], rel=1e-12)
