@@ -174,11 +174,14 @@ def fit_kmeans_portable(
     max_iter: int = 5,
     features: str = "features",
     persist: bool = True,
+    n_rows: int | None = None,
 ) -> KMeansModel:
     """Fit the order-free k-means described in the module docstring.
 
     ``points`` holds usable, scaled rows with an ``array<double>`` column
     ``features``; ``id_col`` identifies readings (copies share an id).
+    ``persist=False`` when the caller has already cached ``points``;
+    ``n_rows`` when the caller already knows the row count.
     Returns at most k centres (fewer when there are fewer distinct ids).
     """
     idc = F.col(id_col) if isinstance(id_col, str) else id_col
@@ -186,7 +189,8 @@ def fit_kmeans_portable(
     if persist:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_rows = data.count()
+        if n_rows is None:
+            n_rows = data.count()
         if n_rows == 0:
             return KMeansModel([])
         centers = _initial_centers(data, k, seed, F.col("_id"), features, n_rows)
@@ -220,13 +224,15 @@ def fit_kmeans(
     max_iter: int | None = None,
     method: str = "portable",
     features: str = "features",
+    cached: bool = False,
+    n_rows: int | None = None,
 ) -> KMeansModel:
     """Dispatch to :func:`fit_kmeans_portable` or :func:`fit_kmeans_mllib`."""
     if method == "portable":
         if id_col is None:
             raise ValueError("portable k-means needs an id column")
         return fit_kmeans_portable(points, k, id_col, seed, 5 if max_iter is None else max_iter,
-                                   features)
+                                   features, persist=not cached, n_rows=n_rows)
     if method == "mllib":
         return fit_kmeans_mllib(points, k, seed, 20 if max_iter is None else max_iter, features)
     raise ValueError(f"unknown k-means method {method!r}")

@@ -66,19 +66,24 @@ def feature_bounds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def collect_bounds(df: DataFrame, cols: Sequence[str]) -> Bounds:
-    """Bounds of the usable rows of ``df`` as driver-side numbers (2·d values)."""
-    aggs = []
+def count_and_bounds(df: DataFrame, cols: Sequence[str]) -> tuple[int, Bounds]:
+    """Row count and per-coordinate bounds of ``df`` from one aggregation (2·d + 1 values)."""
+    aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
         aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
     row = df.agg(*aggs).collect()[0]
-    return Bounds(
+    return row["_n"], Bounds(
         tuple(cols),
         tuple(row[f"_lo{i}"] for i in range(len(cols))),
         tuple(row[f"_hi{i}"] for i in range(len(cols))),
     )
 
 
+def collect_bounds(df: DataFrame, cols: Sequence[str]) -> Bounds:
+    """Bounds of the usable rows of ``df`` as driver-side numbers (2·d values)."""
+    return count_and_bounds(df, cols)[1]
+
+
 def scale_expr(c: Column, lo: float | None, hi: float | None) -> Column:
     """``(c - lo) / (hi - lo)``, or 0.5 when the coordinate is constant."""
     if lo is None or hi is None:

@@ -81,17 +81,28 @@ def centroid_outliers(
     ``rule`` is 'sigma' (``score > mean + factor·std``) or 'mean'
     (``score > factor·mean``). A given ``model`` (and ``bounds``) skips fitting.
     """
-    rows, bounds = prepare(df, cols, bounds)
-    if model is None:
-        cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            model = cl.fit_kmeans(cached, k, id_col, seed, max_iter, method)
-        finally:
-            cached.unpersist()
+    idc = F.col(id_col) if isinstance(id_col, str) else id_col
+    usable = ft.usable_rows(df, cols)
+    # a narrow cached copy serves the bounds, the fit and the statistics;
+    # only the returned rows (and whatever the caller writes) read the input again
+    narrow = [c for c in cols] + ([idc.alias("_fit_id")] if idc is not None else [])
+    cached = usable.select(*narrow).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n, seen = ft.count_and_bounds(cached, cols)
+        bounds = bounds or seen
+        scaled = ft.minmax_scale(cached, cols, bounds)
+        if model is None:
+            model = cl.fit_kmeans(scaled, k, "_fit_id" if idc is not None else None, seed,
+                                  max_iter, method, cached=True, n_rows=n)
+        stats = (sc.collect_cluster_stats(cl.assign_clusters(scaled, model, distance_out="score"))
+                 if model.k else {})
+    finally:
+        cached.unpersist()
+    rows = ft.minmax_scale(usable, cols, bounds)
     if model.k == 0:
         return Detection(_empty_scored(rows), model, bounds)
     scored = cl.assign_clusters(rows, model, distance_out="score")
-    scored = sc.with_stats_literal(scored, sc.collect_cluster_stats(scored, "cluster"), "cluster")
+    scored = sc.with_stats_literal(scored, stats, "cluster")
     scored = sc.flag_sigma(scored, factor) if rule == "sigma" else sc.flag_mean_ratio(scored, factor)
     return Detection(scored, model, bounds)
 
