@@ -286,3 +286,21 @@ def test_neighbour_score_agrees_with_sql_form(spark, sf0001):
     arrow = {r["point_id"]: r["score"] for r in saved_model.sample_knn_distance(spark, sf0001).collect()}
     for r in sql_form.collect():
         assert arrow[r["point_id"]] == pytest.approx(r["total"] / r["n"], rel=1e-12)
+
+
+def test_detectors_on_input_without_usable_rows(spark):
+    schema = "id long, x double, y double"
+    df = spark.createDataFrame([(1, None, 1.0), (2, float("nan"), 2.0)], schema)
+    a = det.centroid_outliers(df, ["x", "y"], "id", k=3)
+    assert a.model.k == 0 and a.rows.count() == 0
+    b = det.knn_outliers(df, ["x", "y"], "id", k=3)
+    assert b.model.k == 0 and b.rows.count() == 0
+    m = det.centroid_outliers(df, ["x", "y"], k=3, method="mllib")
+    assert m.rows.count() == 0
+
+
+def test_fewer_distinct_ids_than_k(spark):
+    df = spark.createDataFrame([(1, 0.0, 0.0), (1, 0.0, 0.0), (2, 1.0, 1.0)], "id long, x double, y double")
+    a = det.centroid_outliers(df, ["x", "y"], "id", k=5)
+    assert a.model.k == 2
+    assert sorted(r["cluster"] for r in a.rows.collect()) == [0, 0, 1]
