@@ -34,11 +34,19 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features")
     return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in cols]))
 
 
+# Above this many coordinates, checks and bounds use one array expression or a
+# grouped aggregate instead of one term per coordinate, which keeps plans small.
+WIDE_COORDS = 8
+
+
 def all_finite(cols: Sequence[str | Column]) -> Column:
     """True when every coordinate is non-null, not NaN and not infinite."""
+    cs = [F.col(c) if isinstance(c, str) else c for c in cols]
+    if len(cs) > WIDE_COORDS:
+        return F.forall(F.array(*[c.cast("double") for c in cs]), is_finite)
     cond = F.lit(True)
-    for c in cols:
-        cond = cond & is_finite(F.col(c) if isinstance(c, str) else c)
+    for c in cs:
+        cond = cond & is_finite(c)
     return cond
 
 
@@ -68,6 +76,16 @@ def feature_bounds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def count_and_bounds(df: DataFrame, cols: Sequence[str]) -> tuple[int, Bounds]:
     """Row count and per-coordinate bounds of ``df`` from one aggregation (2·d + 1 values)."""
+    if len(cols) > WIDE_COORDS:
+        long = df.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in cols]))
+                         .alias("_pos", "_v"))
+        rows = {r["_pos"]: r for r in long.groupBy("_pos").agg(
+            F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+        ).collect()}
+        n = rows[0]["_n"] if rows else 0
+        lo = tuple(rows[i]["_lo"] if i in rows else None for i in range(len(cols)))
+        hi = tuple(rows[i]["_hi"] if i in rows else None for i in range(len(cols)))
+        return n, Bounds(tuple(cols), lo, hi)
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
         aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
