@@ -33,6 +33,11 @@ _LABEL = T.StructType([
     T.StructField("c", T.IntegerType(), True),
     T.StructField("d", T.DoubleType(), True),
 ])
+_TWO_LABELS = T.StructType([
+    T.StructField("c", T.IntegerType(), True),
+    T.StructField("d", T.DoubleType(), True),
+    T.StructField("c2", T.IntegerType(), True),
+])
 # Rows of the distance matrix per step, to bound memory with many centres.
 _ROWS_PER_STEP = 8192
 
@@ -86,6 +91,22 @@ def nearest_labels(x: np.ndarray, centers: np.ndarray, own: np.ndarray | None =
     return idx, dist, valid
 
 
+def _two_nearest_udf(centers: Sequence[Sequence[float]]):
+    table = np.asarray(centers, dtype=np.float64)
+
+    def label(*cols: pd.Series) -> pd.DataFrame:
+        x = np.column_stack([c.to_numpy(dtype=np.float64, na_value=np.nan) for c in cols])
+        idx, dist, valid = nearest_labels(x, table)
+        second, _, valid2 = nearest_labels(x, table, np.where(valid, idx, -1))
+        return pd.DataFrame({
+            "c": pd.Series(idx, dtype="Int32").mask(~valid),
+            "d": np.where(valid, dist, np.nan),
+            "c2": pd.Series(second, dtype="Int32").mask(~(valid & valid2)),
+        })
+
+    return F.pandas_udf(label, _TWO_LABELS).asNondeterministic()
+
+
 def _nearest_udf(centers: Sequence[Sequence[float]], with_own: bool):
     table = np.asarray(centers, dtype=np.float64)
 
@@ -142,3 +163,17 @@ def nearest_other_center(xs: Sequence[Column], centers: Sequence[Sequence[float]
         ranked = F.sort_array(_candidates(xs, centers))
         return _as_label(F.when(ranked[0]["c"] == own, ranked[1]).otherwise(ranked[0]))
     return _nearest_udf(centers, True)(own.cast("int"), *xs)
+
+
+def nearest_two_centers(xs: Sequence[Column], centers: Sequence[Sequence[float]]) -> Column:
+    """Struct ``(c, d, c2)``: the nearest centre, its squared distance, and the next nearest.
+
+    ``c2`` is the lowest (squared distance, number) among the other centres,
+    that is where a row of a micro-cluster moves; NULL with a single centre.
+    """
+    xs = [x.cast("double") for x in xs]
+    if _native(xs, centers):
+        ranked = F.sort_array(_candidates(xs, centers))
+        second = ranked[1]["c"] if len(centers) > 1 else F.lit(None).cast("int")
+        return F.struct(ranked[0]["c"].alias("c"), ranked[0]["d"].alias("d"), second.alias("c2"))
+    return _two_nearest_udf(centers)(*xs)

@@ -32,7 +32,12 @@ from pyspark.sql import types as T
 
 from outlierscope.functions.distance import coords, sqdist_to_own_center
 from outlierscope.functions.hashing import TWO_POW_32, init_key
-from outlierscope.functions.nearest import features_matrix, nearest_center, nearest_labels
+from outlierscope.functions.nearest import (
+    features_matrix,
+    nearest_center,
+    nearest_labels,
+    nearest_two_centers,
+)
 
 # Centre update works on integers: floor(v * FIXED_POINT), summed exactly.
 FIXED_POINT = 1e9
@@ -72,13 +77,24 @@ def assign_clusters(
     features: str = "features",
     out: str = "cluster",
     distance_out: str | None = None,
+    second_out: str | None = None,
 ) -> DataFrame:
-    """Label each row with its nearest centre (lowest squared distance, then number)."""
-    best = nearest_center(coords(features, model.dim), model.centers)
+    """Label each row with its nearest centre (lowest squared distance, then number).
+
+    ``second_out`` also keeps the nearest of the other centres, computed in
+    the same pass, for moving rows of micro-clusters later.
+    """
+    xs = coords(features, model.dim)
+    if second_out:
+        best = nearest_two_centers(xs, model.centers)
+    else:
+        best = nearest_center(xs, model.centers)
     df = df.withColumn("_best", best)
     df = df.withColumn(out, F.col("_best.c"))
     if distance_out:
         df = df.withColumn(distance_out, F.col("_best.d"))
+    if second_out:
+        df = df.withColumn(second_out, F.col("_best.c2"))
     return df.drop("_best")
 
 

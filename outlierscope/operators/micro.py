@@ -42,11 +42,19 @@ def reassign_micro_clusters(
     cluster: str = "cluster",
     features: str = "features",
     out: str = "final_cluster",
+    second: str | None = None,
 ) -> DataFrame:
-    """Add ``out``: the nearest other centre for rows of a micro-cluster, else ``cluster``."""
+    """Add ``out``: the nearest other centre for rows of a micro-cluster, else ``cluster``.
+
+    ``second`` names a column that already holds the nearest centre other than
+    the row's own (as :func:`assign_clusters` keeps it); otherwise it is computed.
+    """
     own = F.col(cluster)
     if not micro or model.k < 2:
         return df.withColumn(out, own)
-    other = nearest_other_center(coords(features, model.dim), model.centers, own)["c"]
+    if second:
+        other = F.col(second)
+    else:
+        other = nearest_other_center(coords(features, model.dim), model.centers, own)["c"]
     return df.withColumn(
         out, F.when(own.isin([int(m) for m in micro]), other).otherwise(own))

@@ -152,16 +152,20 @@ def knn_outliers(
     rows, bounds = prepare(df, cols, bounds)
     dim = len(cols)
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    assigned = None
     try:
         if model is None:
             model = cl.fit_kmeans(cached, k, idc, seed, max_iter, method)
         if model.k == 0:
             return Detection(_empty_scored(rows, final=True), model, bounds)
-        assigned = cl.assign_clusters(cached, model)
+        # nearest and next-nearest centre in one pass, cached for every later use
+        assigned = cl.assign_clusters(cached, model, second_out="_second").persist(
+            StorageLevel.MEMORY_AND_DISK)
         sizes = {r["cluster"]: r["size"] for r in cl.cluster_sizes(assigned).collect()}
+        cached.unpersist()
         n = sum(sizes.values())
         micro = mc.micro_ids(sizes, n, k, divisor)
-        final = mc.reassign_micro_clusters(assigned, model, micro)
+        final = mc.reassign_micro_clusters(assigned, model, micro, second="_second").drop("_second")
         base = work_dir or fresh_dir(spark, "knn-outliers")
         if score_by == "centroid":
             scored = cl.centroid_distance(final, model, "final_cluster")
@@ -183,6 +187,8 @@ def knn_outliers(
         scored.write.parquet(f"{base}/scored")
     finally:
         cached.unpersist()
+        if assigned is not None:
+            assigned.unpersist()
     scored = spark.read.parquet(f"{base}/scored")
     stats = sc.collect_cluster_stats(scored, "final_cluster")
     scored = sc.with_stats_literal(scored, stats, "final_cluster")

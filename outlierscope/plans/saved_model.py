@@ -118,11 +118,11 @@ def select_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model4_moves(spark: SparkSession, data_dir: str):
     model, rows = _model_points(spark, data_dir, 4)
-    assigned = cl.assign_clusters(rows, model.model)
+    assigned = cl.assign_clusters(rows, model.model, second_out="_second")
     sizes = {r["cluster"]: r["size"] for r in cl.cluster_sizes(assigned).collect()}
     n = sum(sizes.values())
     micro = mc.micro_ids(sizes, n, model.model.k)
-    final = mc.reassign_micro_clusters(assigned, model.model, micro)
+    final = mc.reassign_micro_clusters(assigned, model.model, micro, second="_second").drop("_second")
     return model, assigned, final, sizes, n
 
 
