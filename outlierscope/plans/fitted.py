@@ -13,10 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from outlierscope.functions.distance import coords, sqdist_to_own_center
-from outlierscope.functions.grammar import is_finite
+from outlierscope.functions.distance import coords
 from outlierscope.functions.nearest import nearest_center
 from outlierscope.operators import cleaning as cln
 from outlierscope.operators import clustering as cl
@@ -299,7 +297,7 @@ def lineitem_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
                       "score_mean", "score_std", "is_outlier")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated as DuckDB SQL (tables registered as views under their names).
 
 # m1..m6 of every row packed into one list.
 ASSEMBLE_FEATURES_SQL = """

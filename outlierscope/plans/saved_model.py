@@ -198,7 +198,7 @@ def knn_outliers_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
                          "score_mean", "score_std", "is_outlier")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated as DuckDB SQL (tables registered as views under their names).
 
 # Every point scaled with model 1's bounds; NULL where a coordinate is not finite.
 MINMAX_SCALE_WITH_BOUNDS_SQL = """
