@@ -138,6 +138,25 @@ def knn_outliers_text_portable(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def outliers_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per point file: usable lines and how many each detector flags, to spot bad files.
+
+    Both detectors run on the usable lines (id = source:line_no, portable
+    fit); their flags are combined per row without a join, since the neighbour
+    detector's scaled rows can be labelled with the centroid detector's model.
+    """
+    usable = _usable_lines(spark, data_dir)
+    a = det.centroid_outliers(usable, XY, line_id(), k=50, factor=5.0)
+    b = det.knn_outliers(usable, XY, line_id(), bounds=a.bounds)
+    rows = with_centroid_flags(
+        b.rows.select("source", "features", F.col("is_outlier").alias("flagged_b")), a.model, 5.0)
+    return rows.groupBy("source").agg(
+        F.count(F.lit(1)).alias("usable"),
+        F.count(F.when(F.col("flagged_a"), 1)).alias("centroid_outliers"),
+        F.count(F.when(F.col("flagged_b"), 1)).alias("knn_outliers"),
+    )
+
+
 def centroid_outliers_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroid detector over the six measures of wide_points."""
     wide = read_table(spark, data_dir, "wide_points")

@@ -102,3 +102,15 @@ def test_wide_and_events_match_bruteforce(spark, sf0001):
     got = sorted((r["event_id"], r["x"], r["y"], r["cluster"], r["is_outlier"])
                  for r in fitted.event_value_outliers(spark, sf0001).collect())
     assert got == sorted(zip(e["event_id"], e["x"], e["value"], labels, flags))
+
+
+def test_outliers_per_source_adds_up(spark, sf0001):
+    per = fitted.outliers_per_source(spark, sf0001).collect()
+    a = fitted.centroid_outliers_text_portable(spark, sf0001)
+    b = fitted.knn_outliers_text_portable(spark, sf0001)
+    assert sum(r["usable"] for r in per) == a.count()
+    assert sum(r["centroid_outliers"] for r in per) == a.where("is_outlier").count()
+    assert sum(r["knn_outliers"] for r in per) == b.where("is_outlier").count()
+    by_source = {r["source"]: r for r in per}
+    for r in a.where("is_outlier").groupBy("source").count().collect():
+        assert by_source[r["source"]]["centroid_outliers"] == r["count"]
