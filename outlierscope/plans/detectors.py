@@ -149,17 +149,20 @@ def knn_outliers(
     """
     spark = df.sparkSession
     idc = F.col(id_col) if isinstance(id_col, str) else id_col
-    rows, bounds = prepare(df, cols, bounds)
     dim = len(cols)
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # usable rows are cached once; the aggregation for count and bounds builds the cache
+    cached = ft.usable_rows(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
     assigned = None
     try:
+        n_rows, seen = ft.count_and_bounds(cached, cols)
+        bounds = bounds or seen
+        rows = ft.minmax_scale(cached, cols, bounds)
         if model is None:
-            model = cl.fit_kmeans(cached, k, idc, seed, max_iter, method)
+            model = cl.fit_kmeans(rows, k, idc, seed, max_iter, method, cached=True, n_rows=n_rows)
         if model.k == 0:
             return Detection(_empty_scored(rows, final=True), model, bounds)
         # nearest and next-nearest centre in one pass, cached for every later use
-        assigned = cl.assign_clusters(cached, model, second_out="_second").persist(
+        assigned = cl.assign_clusters(rows, model, second_out="_second").persist(
             StorageLevel.MEMORY_AND_DISK)
         sizes = {r["cluster"]: r["size"] for r in cl.cluster_sizes(assigned).collect()}
         cached.unpersist()
