@@ -304,3 +304,12 @@ def test_fewer_distinct_ids_than_k(spark):
     a = det.centroid_outliers(df, ["x", "y"], "id", k=5)
     assert a.model.k == 2
     assert sorted(r["cluster"] for r in a.rows.collect()) == [0, 0, 1]
+
+
+def test_within_cluster_scores_same_with_streamed_sample(spark, sf0001):
+    pts = spark.read.parquet(f"{sf0001}/points.parquet")
+    a = det.knn_outliers(pts, ["x", "y"], "point_id", within_cluster=True)
+    b = det.knn_outliers(pts, ["x", "y"], "point_id", within_cluster=True, model=a.model,
+                         bounds=a.bounds, max_broadcast_bytes=0)
+    cols = ["point_id", "final_cluster", "score", "is_outlier"]
+    assert sorted(a.rows.select(cols).collect()) == sorted(b.rows.select(cols).collect())
