@@ -341,3 +341,66 @@ SELECT point_id,
   CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
 FROM u, b
 """
+
+
+def _portable_fit_sql(k: int, rounds: int) -> str:
+    """CTEs ``p`` (usable scaled points) and ``c{rounds}`` (final centres) in DuckDB SQL."""
+    ctes = [f"""u AS (SELECT point_id, x, y FROM points WHERE isfinite(x) AND isfinite(y)),
+b AS (SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM u),
+p AS (
+  SELECT row_number() OVER () AS rid, point_id, x, y,
+    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
+    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
+  FROM u, b
+),
+firsts AS (
+  SELECT point_id, sx, sy, ('0x' || substr(md5('1:' || point_id::VARCHAR), 1, 8))::BIGINT AS h,
+         row_number() OVER (PARTITION BY point_id ORDER BY sx, sy) AS rn
+  FROM p
+),
+c0 AS (
+  SELECT (row_number() OVER (ORDER BY h, point_id) - 1)::INTEGER AS cluster, sx AS cx, sy AS cy
+  FROM (SELECT * FROM firsts WHERE rn = 1 ORDER BY h, point_id LIMIT {k})
+)"""]
+    for r in range(1, rounds + 1):
+        ctes.append(f"""a{r} AS (
+  SELECT rid, min({{'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}}).c AS cluster
+  FROM p, c{r - 1} GROUP BY rid
+),
+m{r} AS (
+  SELECT a{r}.cluster,
+    sum(floor(sx * 1e9)::BIGINT)::DOUBLE / count(*) / 1e9 AS cx,
+    sum(floor(sy * 1e9)::BIGINT)::DOUBLE / count(*) / 1e9 AS cy
+  FROM a{r} JOIN p USING (rid) GROUP BY a{r}.cluster
+),
+c{r} AS (
+  SELECT c.cluster, coalesce(m.cx, c.cx) AS cx, coalesce(m.cy, c.cy) AS cy
+  FROM c{r - 1} c LEFT JOIN m{r} m USING (cluster)
+)""")
+    ctes.append(f"""fin AS (
+  SELECT rid, min({{'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}}) AS best
+  FROM p, c{rounds} GROUP BY rid
+),
+scored AS (
+  SELECT p.point_id, p.x, p.y, fin.best.c AS cluster, fin.best.d AS score FROM p JOIN fin USING (rid)
+)""")
+    return "WITH " + ",\n".join(ctes)
+
+
+# Portable k-means (k = 50, seed 1, 5 rounds) on the usable points.
+FIT_KMEANS_PORTABLE_SQL = _portable_fit_sql(50, 5) + """
+SELECT c.cluster, [c.cx, c.cy] AS center, count(s.point_id) AS size
+FROM c5 c LEFT JOIN scored s USING (cluster)
+GROUP BY c.cluster, c.cx, c.cy
+"""
+
+# The centroid detector on points (k = 50, factor 5, seed 1, 5 rounds).
+CENTROID_OUTLIERS_PORTABLE_SQL = _portable_fit_sql(50, 5) + """,
+st AS (
+  SELECT *, avg(score) OVER (PARTITION BY cluster) AS score_mean,
+            stddev_samp(score) OVER (PARTITION BY cluster) AS score_std FROM scored
+)
+SELECT point_id, x, y, cluster, score, score_mean, score_std,
+       coalesce(score > score_mean + 5e0 * score_std, false) AS is_outlier
+FROM st
+"""
