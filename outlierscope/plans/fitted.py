@@ -404,3 +404,83 @@ SELECT point_id, x, y, cluster, score, score_mean, score_std,
        coalesce(score > score_mean + 5e0 * score_std, false) AS is_outlier
 FROM st
 """
+
+# Portable centres mapped back to original units, with their sizes.
+FITTED_CENTRES_ORIGINAL_UNITS_SQL = _portable_fit_sql(50, 5) + """
+SELECT c.cluster,
+  CASE WHEN xhi = xlo THEN xlo ELSE c.cx * (xhi - xlo) + xlo END AS x,
+  CASE WHEN yhi = ylo THEN ylo ELSE c.cy * (yhi - ylo) + ylo END AS y,
+  count(s.point_id) AS size
+FROM c5 c CROSS JOIN b LEFT JOIN scored s USING (cluster)
+GROUP BY c.cluster, c.cx, c.cy, xlo, xhi, ylo, yhi
+"""
+
+# Per cluster of the centroid detector: size, outliers, statistics and centre.
+OUTLIERS_PER_CLUSTER_SQL = _portable_fit_sql(50, 5) + """,
+st AS (
+  SELECT cluster, count(*) AS size, avg(score) AS score_mean, stddev_samp(score) AS score_std
+  FROM scored GROUP BY cluster
+)
+SELECT st.cluster, st.size,
+  count(*) FILTER (WHERE s.score > st.score_mean + 5e0 * st.score_std) AS outliers,
+  st.score_mean, st.score_std,
+  CASE WHEN xhi = xlo THEN xlo ELSE c.cx * (xhi - xlo) + xlo END AS center_x,
+  CASE WHEN yhi = ylo THEN ylo ELSE c.cy * (yhi - ylo) + ylo END AS center_y
+FROM st JOIN scored s USING (cluster) JOIN c5 c USING (cluster) CROSS JOIN b
+GROUP BY st.cluster, st.size, st.score_mean, st.score_std, c.cx, c.cy, xlo, xhi, ylo, yhi
+"""
+
+# The centroid detector with 100 clusters and the mean-only rule, factor 5.
+CENTROID_OUTLIERS_MEAN_RATIO_SQL = _portable_fit_sql(100, 5) + """,
+st AS (
+  SELECT *, avg(score) OVER (PARTITION BY cluster) AS score_mean,
+            stddev_samp(score) OVER (PARTITION BY cluster) AS score_std FROM scored
+)
+SELECT point_id, x, y, cluster, score, score_mean, score_std,
+       coalesce(score > 5e0 * score_mean, false) AS is_outlier
+FROM st
+"""
+
+# The neighbour detector on points (k = 70, factor 6.2, divisor 4, 30 per cluster).
+KNN_OUTLIERS_PORTABLE_SQL = _portable_fit_sql(70, 5) + """,
+sizes AS (SELECT cluster, count(*) AS size FROM scored GROUP BY cluster),
+micro AS (
+  SELECT cluster FROM sizes WHERE size < (SELECT count(*) FROM scored) // (4 * 70)
+),
+lab AS (
+  SELECT p.rid, p.point_id, p.x, p.y, p.sx, p.sy, fin.best.c AS cluster FROM p JOIN fin USING (rid)
+),
+moved AS (
+  SELECT l.rid, min({'d': (l.sx - c.cx) * (l.sx - c.cx) + (l.sy - c.cy) * (l.sy - c.cy),
+                     'c': c.cluster}).c AS other
+  FROM lab l JOIN c5 c ON c.cluster <> l.cluster WHERE l.cluster IN (SELECT cluster FROM micro)
+  GROUP BY l.rid
+),
+f AS (
+  SELECT lab.*, coalesce(moved.other, lab.cluster) AS final_cluster
+  FROM lab LEFT JOIN moved USING (rid)
+),
+rates AS (
+  SELECT c.cluster,
+    CASE WHEN coalesce(s.size, 0) = 0 THEN 1.0::DOUBLE ELSE least(1.0::DOUBLE, 30::DOUBLE / s.size) END AS rate
+  FROM c5 c LEFT JOIN sizes s USING (cluster)
+),
+sm AS (
+  SELECT f.*, (('0x' || substr(md5('sample:1:' || f.point_id::VARCHAR), 1, 8))::BIGINT)::DOUBLE
+              / 4294967296::DOUBLE < coalesce(r.rate, 1.0) AS sampled
+  FROM f LEFT JOIN rates r ON r.cluster = f.final_cluster
+),
+kn AS (
+  SELECT f.rid, CASE WHEN count(*) < 2 THEN NULL
+    ELSE list_avg(list_sort(list((f.sx - s.sx) * (f.sx - s.sx) + (f.sy - s.sy) * (f.sy - s.sy)))[2:5]) END AS score
+  FROM f, (SELECT sx, sy FROM sm WHERE sampled) s GROUP BY f.rid
+),
+j AS (SELECT sm.*, kn.score FROM sm JOIN kn USING (rid)),
+st AS (
+  SELECT *, avg(score) OVER (PARTITION BY final_cluster) AS score_mean,
+            stddev_samp(score) OVER (PARTITION BY final_cluster) AS score_std FROM j
+)
+SELECT point_id, x, y, cluster, final_cluster, sampled, score, score_mean, score_std,
+       coalesce(score > 6.2e0 * score_mean, false) AS is_outlier
+FROM st
+"""
