@@ -343,12 +343,19 @@ FROM u, b
 """
 
 
-def _portable_fit_sql(k: int, rounds: int) -> str:
-    """CTEs ``p`` (usable scaled points) and ``c{rounds}`` (final centres) in DuckDB SQL."""
-    ctes = [f"""u AS (SELECT point_id, x, y FROM points WHERE isfinite(x) AND isfinite(y)),
+POINTS_USABLE_SQL = "SELECT point_id, x, y, NULL AS keep FROM points WHERE isfinite(x) AND isfinite(y)"
+
+
+def _portable_fit_sql(k: int, rounds: int, usable: str = POINTS_USABLE_SQL) -> str:
+    """CTEs ``p`` (usable scaled points) and ``c{rounds}`` (final centres) in DuckDB SQL.
+
+    ``usable`` yields ``point_id`` (the id that orders and samples rows), ``x``,
+    ``y`` and ``keep``, a struct of columns carried through to ``scored``.
+    """
+    ctes = [f"""u AS ({usable}),
 b AS (SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM u),
 p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
+  SELECT row_number() OVER () AS rid, point_id, x, y, keep,
     CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
     CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
   FROM u, b
@@ -382,7 +389,8 @@ c{r} AS (
   FROM p, c{rounds} GROUP BY rid
 ),
 scored AS (
-  SELECT p.point_id, p.x, p.y, fin.best.c AS cluster, fin.best.d AS score FROM p JOIN fin USING (rid)
+  SELECT p.point_id, p.x, p.y, p.keep, fin.best.c AS cluster, fin.best.d AS score
+  FROM p JOIN fin USING (rid)
 )""")
     return "WITH " + ",\n".join(ctes)
 
@@ -484,3 +492,36 @@ SELECT point_id, x, y, cluster, final_cluster, sampled, score, score_mean, score
        coalesce(score > 6.2e0 * score_mean, false) AS is_outlier
 FROM st
 """
+
+# Events with an unusual value among their neighbours (x = user_id, y = value, k = 8).
+EVENT_VALUE_OUTLIERS_SQL = _portable_fit_sql(8, 5, """
+  SELECT event_id AS point_id, user_id::DOUBLE AS x, value AS y, NULL AS keep FROM events
+  WHERE user_id IS NOT NULL AND isfinite(value)""") + """,
+st AS (
+  SELECT *, avg(score) OVER (PARTITION BY cluster) AS score_mean,
+            stddev_samp(score) OVER (PARTITION BY cluster) AS score_std FROM scored
+)
+SELECT point_id AS event_id, x, y, cluster, score, score_mean, score_std,
+       coalesce(score > score_mean + 5e0 * score_std, false) AS is_outlier
+FROM st
+"""
+
+# The centroid detector on usable point-file lines, id = source:line_no as text.
+CENTROID_OUTLIERS_TEXT_PORTABLE_SQL = _portable_fit_sql(50, 5, """
+  SELECT source || ':' || line_no::VARCHAR AS point_id, x, y,
+         {'source': source, 'line_no': line_no} AS keep
+  FROM (
+    SELECT source, line_no,
+           try_cast(split_part(value, ',', 1) AS DOUBLE) AS x,
+           try_cast(split_part(value, ',', 2) AS DOUBLE) AS y
+    FROM point_lines
+    WHERE regexp_full_match(value, '[+-]?([0-9]*[.])?[0-9]+,[+-]?([0-9]*[.])?[0-9]+')
+  ) WHERE isfinite(x) AND isfinite(y)""") + """,
+st AS (
+  SELECT *, avg(score) OVER (PARTITION BY cluster) AS score_mean,
+            stddev_samp(score) OVER (PARTITION BY cluster) AS score_std FROM scored
+)
+SELECT keep.source AS source, keep.line_no AS line_no, x, y, cluster, score, score_mean,
+       score_std, coalesce(score > score_mean + 5e0 * score_std, false) AS is_outlier
+FROM st
+"""
