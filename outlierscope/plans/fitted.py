@@ -449,18 +449,39 @@ SELECT point_id, x, y, cluster, score, score_mean, score_std,
 FROM st
 """
 
-# The neighbour detector on points (k = 70, factor 6.2, divisor 4, 30 per cluster).
-KNN_OUTLIERS_PORTABLE_SQL = _portable_fit_sql(70, 5) + """,
+def _knn_sql(k: int, usable: str = POINTS_USABLE_SQL, within: bool = False,
+             centroid: bool = False) -> str:
+    """The neighbour detector's CTEs up to ``st`` (scored rows with final-cluster statistics).
+
+    ``within`` takes neighbours only from the row's own final cluster;
+    ``centroid`` scores by the squared distance to the final centre instead.
+    """
+    if centroid:
+        score = """kn AS (
+  SELECT f.rid, (f.sx - c.cx) * (f.sx - c.cx) + (f.sy - c.cy) * (f.sy - c.cy) AS score
+  FROM f JOIN c5 c ON c.cluster = f.final_cluster
+)"""
+    else:
+        pairs = ("f JOIN (SELECT sx, sy, final_cluster FROM sm WHERE sampled) s "
+                 "ON s.final_cluster = f.final_cluster" if within
+                 else "f, (SELECT sx, sy FROM sm WHERE sampled) s")
+        score = f"""kn AS (
+  SELECT f.rid, CASE WHEN count(*) < 2 THEN NULL
+    ELSE list_avg(list_sort(list((f.sx - s.sx) * (f.sx - s.sx) + (f.sy - s.sy) * (f.sy - s.sy)))[2:5]) END AS score
+  FROM {pairs} GROUP BY f.rid
+)"""
+    return _portable_fit_sql(k, 5, usable) + f""",
 sizes AS (SELECT cluster, count(*) AS size FROM scored GROUP BY cluster),
 micro AS (
-  SELECT cluster FROM sizes WHERE size < (SELECT count(*) FROM scored) // (4 * 70)
+  SELECT cluster FROM sizes WHERE size < (SELECT count(*) FROM scored) // (4 * {k})
 ),
 lab AS (
-  SELECT p.rid, p.point_id, p.x, p.y, p.sx, p.sy, fin.best.c AS cluster FROM p JOIN fin USING (rid)
+  SELECT p.rid, p.point_id, p.x, p.y, p.keep, p.sx, p.sy, fin.best.c AS cluster
+  FROM p JOIN fin USING (rid)
 ),
 moved AS (
-  SELECT l.rid, min({'d': (l.sx - c.cx) * (l.sx - c.cx) + (l.sy - c.cy) * (l.sy - c.cy),
-                     'c': c.cluster}).c AS other
+  SELECT l.rid, min({{'d': (l.sx - c.cx) * (l.sx - c.cx) + (l.sy - c.cy) * (l.sy - c.cy),
+                     'c': c.cluster}}).c AS other
   FROM lab l JOIN c5 c ON c.cluster <> l.cluster WHERE l.cluster IN (SELECT cluster FROM micro)
   GROUP BY l.rid
 ),
@@ -478,21 +499,41 @@ sm AS (
               / 4294967296::DOUBLE < coalesce(r.rate, 1.0) AS sampled
   FROM f LEFT JOIN rates r ON r.cluster = f.final_cluster
 ),
-kn AS (
-  SELECT f.rid, CASE WHEN count(*) < 2 THEN NULL
-    ELSE list_avg(list_sort(list((f.sx - s.sx) * (f.sx - s.sx) + (f.sy - s.sy) * (f.sy - s.sy)))[2:5]) END AS score
-  FROM f, (SELECT sx, sy FROM sm WHERE sampled) s GROUP BY f.rid
-),
-j AS (SELECT sm.*, kn.score FROM sm JOIN kn USING (rid)),
+{score},
+j AS (SELECT sm.*, kn.score FROM sm LEFT JOIN kn USING (rid)),
 st AS (
   SELECT *, avg(score) OVER (PARTITION BY final_cluster) AS score_mean,
             stddev_samp(score) OVER (PARTITION BY final_cluster) AS score_std FROM j
-)
-SELECT point_id, x, y, cluster, final_cluster, sampled, score, score_mean, score_std,
+)"""
+
+
+KNN_COLUMNS_SQL = """cluster, final_cluster, sampled, score, score_mean, score_std,
+       coalesce(score > 6.2e0 * score_mean, false) AS is_outlier
+FROM st
+"""
+
+# The neighbour detector on points (k = 70, factor 6.2, divisor 4, 30 per cluster).
+KNN_OUTLIERS_PORTABLE_SQL = _knn_sql(70) + """
+SELECT point_id, x, y, """ + KNN_COLUMNS_SQL
+
+# The neighbour detector with neighbours from the row's own final cluster only.
+KNN_OUTLIERS_WITHIN_CLUSTER_SQL = _knn_sql(70, within=True) + """
+SELECT point_id, x, y, """ + KNN_COLUMNS_SQL
+
+# Micro-cluster moves scored by the squared distance to the final centre.
+CENTROID_OUTLIERS_AFTER_REASSIGN_SQL = _knn_sql(70, centroid=True) + """
+SELECT point_id, x, y, cluster, final_cluster, score, score_mean, score_std,
        coalesce(score > 6.2e0 * score_mean, false) AS is_outlier
 FROM st
 """
 
+# The neighbour detector on (user_id, value) of events.
+KNN_EVENT_OUTLIERS_SQL = _knn_sql(70, """
+  SELECT event_id AS point_id, user_id::DOUBLE AS x, value AS y, NULL AS keep FROM events
+  WHERE user_id IS NOT NULL AND isfinite(value)""") + """
+SELECT point_id AS event_id, x, y, """ + KNN_COLUMNS_SQL
+
+
 # Events with an unusual value among their neighbours (x = user_id, y = value, k = 8).
 EVENT_VALUE_OUTLIERS_SQL = _portable_fit_sql(8, 5, """
   SELECT event_id AS point_id, user_id::DOUBLE AS x, value AS y, NULL AS keep FROM events
@@ -506,8 +547,8 @@ SELECT point_id AS event_id, x, y, cluster, score, score_mean, score_std,
 FROM st
 """
 
-# The centroid detector on usable point-file lines, id = source:line_no as text.
-CENTROID_OUTLIERS_TEXT_PORTABLE_SQL = _portable_fit_sql(50, 5, """
+# Usable point-file lines with the id source:line_no, compared as text.
+TEXT_USABLE_SQL = """
   SELECT source || ':' || line_no::VARCHAR AS point_id, x, y,
          {'source': source, 'line_no': line_no} AS keep
   FROM (
@@ -516,7 +557,10 @@ CENTROID_OUTLIERS_TEXT_PORTABLE_SQL = _portable_fit_sql(50, 5, """
            try_cast(split_part(value, ',', 2) AS DOUBLE) AS y
     FROM point_lines
     WHERE regexp_full_match(value, '[+-]?([0-9]*[.])?[0-9]+,[+-]?([0-9]*[.])?[0-9]+')
-  ) WHERE isfinite(x) AND isfinite(y)""") + """,
+  ) WHERE isfinite(x) AND isfinite(y)"""
+
+# The centroid detector on usable point-file lines, id = source:line_no as text.
+CENTROID_OUTLIERS_TEXT_PORTABLE_SQL = _portable_fit_sql(50, 5, TEXT_USABLE_SQL) + """,
 st AS (
   SELECT *, avg(score) OVER (PARTITION BY cluster) AS score_mean,
             stddev_samp(score) OVER (PARTITION BY cluster) AS score_std FROM scored
@@ -525,3 +569,7 @@ SELECT keep.source AS source, keep.line_no AS line_no, x, y, cluster, score, sco
        score_std, coalesce(score > score_mean + 5e0 * score_std, false) AS is_outlier
 FROM st
 """
+
+# The neighbour detector on usable point-file lines, id = source:line_no as text.
+KNN_OUTLIERS_TEXT_PORTABLE_SQL = _knn_sql(70, TEXT_USABLE_SQL) + """
+SELECT keep.source AS source, keep.line_no AS line_no, x, y, """ + KNN_COLUMNS_SQL
