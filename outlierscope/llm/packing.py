@@ -27,26 +27,23 @@ from outlierscope.llm.frames import documents, id_and_text, written
 
 CAPACITY = 1024
 END_ID = 2
-LEARNING_RATE = 0.3
-TAIL = 16  # with fewer pieces left of a length, they are placed one by one
-RESERVE = 64  # pieces held back from patterns that leave room, as they may fit elsewhere
+LEARNING_RATE = 0.05
+LONG = 1.2  # above 1, as long pieces are harder to place than their share of a sequence tells
+RESERVE = 16  # pieces of each length left out of the patterns, so that rare lengths find others to share with
 GROUP_ROWS = 100_000
 
 
 def best_pattern(price: np.ndarray, capacity: int) -> Counter:
     """The lengths, repeats allowed, of the highest total price that fit; price[L] is for length L."""
     best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    lengths = np.flatnonzero(price > 0)
-    prices = price[lengths]
     for room in range(1, capacity + 1):
-        k = np.searchsorted(lengths, room, "right")
-        if k:
-            value = best[room - lengths[:k]] + prices[:k]
-            i = int(np.argmax(value))
-            best[room], last[room] = value[i], lengths[i]
+        value = best[room - 1::-1] + price[1:room + 1]  # of using a piece of length 1, 2, ... room
+        i = value.argmax()
+        best[room], last[room] = value[i], i + 1
     pattern, room = Counter(), capacity
-    while last[room]:
-        pattern[int(last[room])] += 1
+    while room:
+        if price[last[room]]:  # else this much room stays free
+            pattern[int(last[room])] += 1
         room -= int(last[room])
     return pattern
 
@@ -59,20 +56,19 @@ def solve_packing(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[Co
         used.append((Counter({capacity: 1}), int(left[capacity])))
         left[capacity] = 0
     lengths = np.arange(capacity + 1)
-    closed = np.zeros(capacity + 1, bool)
-    while (open_ := (left >= TAIL) & ~closed).any():
-        lag = np.where(open_, left / np.maximum(total, 1), 0)
-        price = np.where(open_, lengths * np.exp(LEARNING_RATE * lag), 0) / capacity
+    spare = np.maximum(left - RESERVE, 0)
+    while spare.any():
+        price = np.where(spare > 0, (lengths / capacity)**LONG * np.exp(LEARNING_RATE * spare / np.maximum(total, 1)), 0)
         pattern = best_pattern(price, capacity)
-        times = min(int(left[n]) // k for n, k in pattern.items())
-        if sum(n * k for n, k in pattern.items()) < capacity:
-            times -= RESERVE
-        if times <= 0:
-            closed[list(pattern)] = True
-            continue
+        times = min(int(spare[n]) // k for n, k in pattern.items())
         for n, k in pattern.items():
-            left[n] -= k * times
-        used.append((pattern, times))
+            if times:
+                spare[n] -= k * times
+                left[n] -= k * times
+            elif k > spare[n]:
+                spare[n] = 0
+        if times:
+            used.append((pattern, times))
     # best fit, longest first, into single sequences with room
     rooms: dict[int, list[Counter]] = {}
     whole = []
