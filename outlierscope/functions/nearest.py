@@ -86,6 +86,9 @@ def nearest_labels(x: np.ndarray, centers: np.ndarray, own: np.ndarray | None =
             rows = np.nonzero(inside)[0]
             d[rows, o[inside]] = np.inf
         j = np.argmin(d, axis=1)
+        if own is not None and k > 1:
+            # all distances overflowed: the lowest number that is not the row's own
+            j = np.where(j == o, (o == 0).astype(np.int64), j)
         idx[start:stop] = j
         dist[start:stop] = d[np.arange(stop - start), j]
     return idx, dist, valid
@@ -146,7 +149,9 @@ def _as_label(best: Column) -> Column:
 
 
 def nearest_center(xs: Sequence[Column], centers: Sequence[Sequence[float]]) -> Column:
-    """Struct ``(c, d)``: number and squared distance of the nearest centre."""
+    """Struct ``(c, d)``: number and squared distance of the nearest centre; NULL without centres."""
+    if not len(centers):
+        return F.lit(None).cast(_LABEL)
     xs = [x.cast("double") for x in xs]
     if _native(xs, centers):
         return _as_label(F.array_min(_candidates(xs, centers)))
@@ -170,7 +175,10 @@ def nearest_two_centers(xs: Sequence[Column], centers: Sequence[Sequence[float]]
 
     ``c2`` is the lowest (squared distance, number) among the other centres,
     that is where a row of a micro-cluster moves; NULL with a single centre.
+    Without centres the struct is NULL.
     """
+    if not len(centers):
+        return F.lit(None).cast(_TWO_LABELS)
     xs = [x.cast("double") for x in xs]
     if _native(xs, centers):
         ranked = F.sort_array(_candidates(xs, centers))

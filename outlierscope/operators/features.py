@@ -111,8 +111,10 @@ def scale_expr(c: Column, lo: float | None, hi: float | None) -> Column:
     return (c - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
 
 
-def unscale_expr(c: Column, lo: float, hi: float) -> Column:
-    """``c·(hi - lo) + lo``, or ``lo`` when the coordinate is constant."""
+def unscale_expr(c: Column, lo: float | None, hi: float | None) -> Column:
+    """``c·(hi - lo) + lo``, ``lo`` when the coordinate is constant, NULL without bounds."""
+    if lo is None or hi is None:
+        return F.lit(None).cast("double")
     if hi == lo:
         return F.lit(float(lo))
     return c * F.lit(float(hi) - float(lo)) + F.lit(float(lo))

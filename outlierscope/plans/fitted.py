@@ -139,22 +139,41 @@ def knn_outliers_text_portable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outliers_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per point file: usable lines and how many each detector flags, to spot bad files.
+    """Per point file: its lines, usable lines and how many each detector flags, to spot bad files.
 
     Both detectors run on the usable lines (id = source:line_no, portable
     fit); their flags are combined per row without a join, since the neighbour
     detector's scaled rows can be labelled with the centroid detector's model.
+    Files without a usable line have zeros.
     """
     usable = _usable_lines(spark, data_dir)
     a = det.centroid_outliers(usable, XY, line_id(), k=50, factor=5.0)
     b = det.knn_outliers(usable, XY, line_id(), bounds=a.bounds)
     rows = with_centroid_flags(
         b.rows.select("source", "features", F.col("is_outlier").alias("flagged_b")), a.model, 5.0)
-    return rows.groupBy("source").agg(
+    flagged = rows.groupBy("source").agg(
         F.count(F.lit(1)).alias("usable"),
         F.count(F.when(F.col("flagged_a"), 1)).alias("centroid_outliers"),
         F.count(F.when(F.col("flagged_b"), 1)).alias("knn_outliers"),
     )
+    files = read_table(spark, data_dir, "point_lines").groupBy("source").agg(F.count(F.lit(1)).alias("lines"))
+    return (files.join(flagged, "source", "left").na.fill(0, ["usable", "centroid_outliers", "knn_outliers"])
+            .select("source", "usable", "centroid_outliers", "knn_outliers", "lines"))
+
+
+def outliers_by_collector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day and collector: lines, usable lines and how many each detector flags.
+
+    Both come from paths that start ``landing/DAY/COLLECTOR/`` with a real
+    date; all other files share one row where both are NULL.
+    """
+    path = r"^landing/(\d{4}-\d{2}-\d{2})/([^/]+)/"
+    date = F.regexp_extract("source", path, 1)
+    day = F.when(date != "", F.try_to_date(date, "yyyy-MM-dd"))
+    files = outliers_per_source(spark, data_dir).withColumn("day", day)
+    collector = F.when(F.col("day").isNotNull(), F.regexp_extract("source", path, 2))
+    return files.withColumn("collector", collector).groupBy("day", "collector").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "usable", "centroid_outliers", "knn_outliers")])
 
 
 def centroid_outliers_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str],
     if not path_exists(spark, path):
         df.write.mode("append").parquet(path)
         return
-    target = spark.read.parquet(path).select(*keys)
+    # with its schema given, a target left by a first write that was cut off reads as empty
+    target = spark.read.schema(df.schema).parquet(path).select(*keys)
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if staged.count() <= max_broadcast_keys:

@@ -39,9 +39,13 @@ def run_line_ingestion(stream: DataFrame, clean_path: str, quarantine_path: str,
     return writer.start()
 
 
-def ingest_point_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The point_lines table of ``data_dir`` ingested as a stream; returns the clean table."""
-    out = fresh_dir(spark, "ingest-point-lines-stream")
+def ingest_point_lines_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The point_lines table of ``data_dir`` ingested as a stream; returns the clean table.
+
+    Progress and both tables are kept in the folder ``out``: a call with the
+    same folder goes on where the last one stopped. By default it is a new folder.
+    """
+    out = out or fresh_dir(spark, "ingest-point-lines-stream")
     read_table(spark, data_dir, "point_lines").schema  # fail early if the table is missing
     stream = line_stream(spark, data_dir, "point_lines.parquet")
     query = run_line_ingestion(stream, f"{out}/clean", f"{out}/quarantine", f"{out}/checkpoint")

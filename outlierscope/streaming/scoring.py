@@ -98,7 +98,7 @@ def run_scoring(stream: DataFrame, model: SavedModel, out: str, checkpoint: str,
         last, stats, commits = latest_state(spark, state_root)
         if batch_id <= last:
             return
-        attempt = uuid.uuid4().hex
+        attempt = "a" + uuid.uuid4().hex  # never all digits, so it reads back as text
         folder = f"{scored_root}/batch_id={batch_id}/attempt={attempt}"
         score_batch(batch, model).write.parquet(folder)
         agg = spark.read.parquet(folder).groupBy("cluster").agg(
@@ -137,11 +137,15 @@ def point_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parque
     return reader.parquet(folder)
 
 
-def score_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points table of ``data_dir`` scored as a stream against saved model 1."""
+def score_points_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The points table of ``data_dir`` scored as a stream against saved model 1.
+
+    Progress and results are kept in the folder ``out``: a call with the same
+    folder goes on where the last one stopped. By default it is a new folder.
+    """
     model = load_saved_model(spark, data_dir, 1)
     schema = read_table(spark, data_dir, "points").schema
-    out = fresh_dir(spark, "score-points-stream")
+    out = out or fresh_dir(spark, "score-points-stream")
     stream = point_stream(spark, data_dir, schema, "points.parquet")
     run_scoring(stream, model, out, f"{out}/checkpoint").awaitTermination()
     return flagged_result(spark, out)
