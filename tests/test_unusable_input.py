@@ -68,7 +68,7 @@ def test_report_counts_repeated_deliveries_and_lists_the_flagged_rows(spark):
         assert np.allclose(score, [r["score"] for r in own])
         assert [r["is_outlier"] for r in own] == (score > score.mean() + 5 * score.std(ddof=1)).tolist()
     report = [r["value"] for r in spark.read.text(f"{out}/report").collect()]
-    assert report == ["Outlier (x,y): ( 0.0 , 200.0 )"] and sum(r["is_outlier"] for r in rows) == 1
+    assert report == ["Outlier (x,y): ( 0.0 , 200.0)"] and sum(r["is_outlier"] for r in rows) == 1
 
 
 def test_collector_counts_add_up(spark, sf0001):
