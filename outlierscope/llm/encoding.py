@@ -21,8 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-SLICE_CHARS = 8 << 20
-MAX_KNOWN = 1_000_000  # words, and as many pieces, kept by a worker; then it starts anew
+SLICE_CHARS = 4 << 20
+MAX_KNOWN = 400_000  # words, and as many pieces, kept by a worker; then it starts anew
 START = "\0"
 
 # The pieces of the byte-level pattern, for plain texts.

@@ -25,7 +25,7 @@ SAMPLE_DOCUMENTS = 300  # per language, to learn from
 SAMPLE_WORDS = 60  # of each, evenly spread over the text
 EPOCHS = 6
 LONGEST = 30  # bytes read at once; longer words are read in parts
-MAX_KNOWN = 1_000_000
+MAX_KNOWN = 500_000
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_CHARS = 8 << 20
+SLICE_CHARS = 4 << 20
 
 
 class CodedTexts(NamedTuple):
