@@ -8,9 +8,8 @@ labels them with its centres. Models: 1 has 8 centres over (x, y), 2 has 50
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from outlierscope.operators import clustering as cl
 from outlierscope.operators import features as ft
@@ -45,19 +44,10 @@ def minmax_scale_with_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_unscale_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every centre of every saved model in original units, one row per feature."""
-    bounds = read_table(spark, data_dir, "saved_bounds")
-    model_ids = [r["model_id"] for r in bounds.select("model_id").distinct().collect()]
-    rows = []
-    for m in model_ids:
-        b = load_saved_model(spark, data_dir, m).bounds
-        rows += [(m, i, f, lo, hi) for i, (f, lo, hi) in enumerate(zip(b.features, b.lo, b.hi))]
-    schema = T.StructType([
-        T.StructField("model_id", T.IntegerType()), T.StructField("_pos", T.IntegerType()),
-        T.StructField("feature", T.StringType()), T.StructField("lo", T.DoubleType()),
-        T.StructField("hi", T.DoubleType()),
-    ])
-    features = spark.createDataFrame(rows, schema)
-    centres = read_table(spark, data_dir, "saved_centres").dropDuplicates(["model_id", "cluster"])
+    natural = [F.regexp_extract("feature", r"^(\D*)", 1), F.regexp_extract("feature", r"(\d*)$", 1).try_cast("int")]
+    features = (read_table(spark, data_dir, "saved_bounds", spread_rows=False).dropDuplicates(["model_id", "feature"])
+                .withColumn("_pos", F.row_number().over(Window.partitionBy("model_id").orderBy(*natural)) - 1))
+    centres = read_table(spark, data_dir, "saved_centres", spread_rows=False).dropDuplicates(["model_id", "cluster"])
     exploded = centres.select("model_id", "cluster", F.posexplode("center").alias("_pos", "c"))
     joined = exploded.join(F.broadcast(features), ["model_id", "_pos"])
     value = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(
@@ -199,501 +189,139 @@ def knn_outliers_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The same results stated as DuckDB SQL (tables registered as views under their names).
+# The jobs share their opening tables, which the functions below write out.
 
-# Every point scaled with model 1's bounds; NULL where a coordinate is not finite.
-MINMAX_SCALE_WITH_BOUNDS_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 1
-)
-SELECT point_id,
-  CASE WHEN NOT isfinite(x) THEN NULL WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-  CASE WHEN NOT isfinite(y) THEN NULL WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-FROM points, b
-"""
-
-# Every saved centre in original units, one row per feature.
-MINMAX_UNSCALE_CENTRES_SQL = """
-WITH b AS (
-  SELECT DISTINCT model_id, feature, lo, hi,
-    CASE WHEN feature = 'x' THEN 1 WHEN feature = 'y' THEN 2
-         ELSE CAST(substr(feature, 2) AS INTEGER) END AS pos
-  FROM saved_bounds
-), c AS (
-  SELECT DISTINCT model_id, cluster, center FROM saved_centres
-)
-SELECT c.model_id, c.cluster, b.feature,
-  CASE WHEN b.hi = b.lo THEN b.lo ELSE c.center[b.pos] * (b.hi - b.lo) + b.lo END AS value
-FROM c JOIN b ON b.model_id = c.model_id
-"""
 
-# Nearest centre of model 2 for every usable point.
-ASSIGN_CLUSTERS_SQL = """
+def _bounds_sql(model_id: int) -> str:
+    """``b``: a model's bounds of x and y in one row."""
+    return f"""
 WITH b AS (
   SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
          max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 2
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 2
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-)
-SELECT point_id, cluster FROM a
-"""
+  FROM saved_bounds WHERE model_id = {model_id}
+)"""
 
-# Usable points per centre of model 2.
-CLUSTER_SIZES_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 2
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 2
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-)
-SELECT cluster, count(*) AS size FROM a GROUP BY cluster
-"""
 
-# Squared distance to the nearest centre of model 1.
-CENTROID_DISTANCE_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 1
-), p AS (
+def _labelled_sql(model_id: int) -> str:
+    """``c``: a model's centres; ``a``: the usable points, scaled, with nearest centre and distance."""
+    return _bounds_sql(model_id) + f""", p AS (
   SELECT row_number() OVER () AS rid, point_id, x, y,
     CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
     CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
   FROM points, b WHERE isfinite(x) AND isfinite(y)
 ), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 1
+  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = {model_id}
 ), a AS (
   SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
+    SELECT rid, min({{'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}}) AS best
     FROM p, c GROUP BY rid) USING (rid)
-)
-SELECT point_id, cluster, score FROM a
-"""
+)"""
 
-# Score statistics per cluster of model 1.
-CLUSTER_SCORE_STATS_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 1
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 1
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-)
-SELECT cluster, count(*) AS size, avg(score) AS score_mean, stddev_samp(score) AS score_std FROM a GROUP BY cluster
-"""
-
-# The 5-deviation rule under model 1.
-FLAG_SIGMA_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 1
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 1
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-), st AS (
-  SELECT *, avg(score) OVER (PARTITION BY cluster) AS score_mean,
-            stddev_samp(score) OVER (PARTITION BY cluster) AS score_std FROM a
-)
-SELECT point_id, cluster, score, coalesce(score > score_mean + 5e0 * score_std, false) AS is_outlier FROM st
-"""
 
-# The 6.2-times-mean rule under model 1.
-FLAG_MEAN_RATIO_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 1
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 1
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-), st AS (
-  SELECT *, avg(score) OVER (PARTITION BY cluster) AS score_mean,
-            stddev_samp(score) OVER (PARTITION BY cluster) AS score_std FROM a
-)
-SELECT point_id, cluster, score, coalesce(score > 6.2e0 * score_mean, false) AS is_outlier FROM st
-"""
+def _statistics_sql(rows: str, cluster: str) -> str:
+    """``st``: ``rows`` with the mean and deviation of the score in their cluster."""
+    return f""", st AS (
+  SELECT *, avg(score) OVER (PARTITION BY {cluster}) AS score_mean,
+            stddev_samp(score) OVER (PARTITION BY {cluster}) AS score_std FROM {rows}
+)"""
 
-# Points flagged by the 5-deviation rule under model 1.
-SELECT_OUTLIERS_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 1
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 1
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-), st AS (
-  SELECT *, avg(score) OVER (PARTITION BY cluster) AS score_mean,
-            stddev_samp(score) OVER (PARTITION BY cluster) AS score_std FROM a
-)
-SELECT point_id, x, y FROM st WHERE coalesce(score > score_mean + 5e0 * score_std, false)
-"""
 
-# Micro-clusters of model 4.
-MICRO_CLUSTERS_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 4
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 4
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-), sizes AS (
+# Model 4's cluster sizes and micro-clusters.
+_MICRO_SQL = _labelled_sql(4) + """, sizes AS (
   SELECT cluster, count(*) AS size FROM a GROUP BY cluster
-), cut AS (
-  SELECT (SELECT count(*) FROM a) // (4 * 70) AS cutoff
 ), mc AS (
-  SELECT cluster, size FROM sizes, cut WHERE size < cutoff
-), f AS (
-  SELECT a.*, CASE WHEN a.cluster IN (SELECT cluster FROM mc) THEN o.best.c ELSE a.cluster END AS final_cluster
-  FROM a LEFT JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': c.cluster}) AS best
-    FROM a JOIN c ON c.cluster <> a.cluster GROUP BY rid) o USING (rid)
-), r AS (
-  SELECT k.range::INTEGER AS cluster, coalesce(s.size, 0) AS size,
-    CASE WHEN coalesce(s.size, 0) = 0 THEN 1.0::DOUBLE ELSE least(1.0::DOUBLE, 30::DOUBLE / s.size) END AS rate
-  FROM range(70) k LEFT JOIN sizes s ON s.cluster = k.range
-), sm AS (
-  SELECT f.*, (('0x' || substr(md5('sample:1:' || f.point_id::VARCHAR), 1, 8))::BIGINT)::DOUBLE
-              / 4294967296::DOUBLE < coalesce(r.rate, 1.0) AS sampled
-  FROM f LEFT JOIN r ON r.cluster = f.final_cluster
-), kn AS (
-  SELECT f.rid, CASE WHEN count(*) < 2 THEN NULL
-    ELSE list_avg(list_sort(list((f.sx - s.sx) * (f.sx - s.sx) + (f.sy - s.sy) * (f.sy - s.sy)))[2:5]) END AS score
-  FROM f, (SELECT sx, sy FROM sm WHERE sampled) s GROUP BY f.rid
-)
-SELECT cluster, size FROM mc
-"""
+  SELECT cluster, size FROM sizes WHERE size < (SELECT count(*) FROM a) // (4 * 70)
+)"""
 
-# Cluster and final cluster under model 4.
-REASSIGN_MICRO_CLUSTERS_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 4
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 4
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-), sizes AS (
-  SELECT cluster, count(*) AS size FROM a GROUP BY cluster
-), cut AS (
-  SELECT (SELECT count(*) FROM a) // (4 * 70) AS cutoff
-), mc AS (
-  SELECT cluster, size FROM sizes, cut WHERE size < cutoff
-), f AS (
+# Points with their final cluster: those of micro-clusters move to the nearest other centre.
+_FINAL_SQL = _MICRO_SQL + """, f AS (
   SELECT a.*, CASE WHEN a.cluster IN (SELECT cluster FROM mc) THEN o.best.c ELSE a.cluster END AS final_cluster
   FROM a LEFT JOIN (
     SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': c.cluster}) AS best
     FROM a JOIN c ON c.cluster <> a.cluster GROUP BY rid) o USING (rid)
-), r AS (
+)"""
+
+# Sampling rate of each of the 70 clusters; needs the table of sizes.
+_RATES_SQL = """, r AS (
   SELECT k.range::INTEGER AS cluster, coalesce(s.size, 0) AS size,
     CASE WHEN coalesce(s.size, 0) = 0 THEN 1.0::DOUBLE ELSE least(1.0::DOUBLE, 30::DOUBLE / s.size) END AS rate
   FROM range(70) k LEFT JOIN sizes s ON s.cluster = k.range
-), sm AS (
+)"""
+
+# Points with the mark of the seeded sample.
+_SAMPLED_SQL = _FINAL_SQL + _RATES_SQL + """, sm AS (
   SELECT f.*, (('0x' || substr(md5('sample:1:' || f.point_id::VARCHAR), 1, 8))::BIGINT)::DOUBLE
               / 4294967296::DOUBLE < coalesce(r.rate, 1.0) AS sampled
   FROM f LEFT JOIN r ON r.cluster = f.final_cluster
-), kn AS (
+)"""
+
+# Points with their neighbour score.
+_NEIGHBOURS_SQL = _SAMPLED_SQL + """, kn AS (
   SELECT f.rid, CASE WHEN count(*) < 2 THEN NULL
     ELSE list_avg(list_sort(list((f.sx - s.sx) * (f.sx - s.sx) + (f.sy - s.sy) * (f.sy - s.sy)))[2:5]) END AS score
   FROM f, (SELECT sx, sy FROM sm WHERE sampled) s GROUP BY f.rid
-)
-SELECT point_id, cluster, final_cluster FROM f
+), j AS (
+  SELECT sm.point_id, sm.x, sm.y, sm.cluster, sm.final_cluster, sm.sampled, kn.score FROM sm JOIN kn USING (rid)
+)"""
+
+# Every point scaled with model 1's bounds; NULL where a coordinate is not finite.
+MINMAX_SCALE_WITH_BOUNDS_SQL = _bounds_sql(1) + """
+SELECT point_id,
+  CASE WHEN NOT isfinite(x) THEN NULL WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
+  CASE WHEN NOT isfinite(y) THEN NULL WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
+FROM points, b
 """
 
-# Rows moved between clusters of model 4.
-MICRO_CLUSTER_MOVES_SQL = """
+# Every saved centre in original units, one row per feature.
+MINMAX_UNSCALE_CENTRES_SQL = """
 WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 4
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
+  SELECT DISTINCT model_id, feature, lo, hi,
+    CASE WHEN feature = 'x' THEN 1 WHEN feature = 'y' THEN 2
+         ELSE CAST(substr(feature, 2) AS INTEGER) END AS pos
+  FROM saved_bounds
 ), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 4
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-), sizes AS (
-  SELECT cluster, count(*) AS size FROM a GROUP BY cluster
-), cut AS (
-  SELECT (SELECT count(*) FROM a) // (4 * 70) AS cutoff
-), mc AS (
-  SELECT cluster, size FROM sizes, cut WHERE size < cutoff
-), f AS (
-  SELECT a.*, CASE WHEN a.cluster IN (SELECT cluster FROM mc) THEN o.best.c ELSE a.cluster END AS final_cluster
-  FROM a LEFT JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': c.cluster}) AS best
-    FROM a JOIN c ON c.cluster <> a.cluster GROUP BY rid) o USING (rid)
-), r AS (
-  SELECT k.range::INTEGER AS cluster, coalesce(s.size, 0) AS size,
-    CASE WHEN coalesce(s.size, 0) = 0 THEN 1.0::DOUBLE ELSE least(1.0::DOUBLE, 30::DOUBLE / s.size) END AS rate
-  FROM range(70) k LEFT JOIN sizes s ON s.cluster = k.range
-), sm AS (
-  SELECT f.*, (('0x' || substr(md5('sample:1:' || f.point_id::VARCHAR), 1, 8))::BIGINT)::DOUBLE
-              / 4294967296::DOUBLE < coalesce(r.rate, 1.0) AS sampled
-  FROM f LEFT JOIN r ON r.cluster = f.final_cluster
-), kn AS (
-  SELECT f.rid, CASE WHEN count(*) < 2 THEN NULL
-    ELSE list_avg(list_sort(list((f.sx - s.sx) * (f.sx - s.sx) + (f.sy - s.sy) * (f.sy - s.sy)))[2:5]) END AS score
-  FROM f, (SELECT sx, sy FROM sm WHERE sampled) s GROUP BY f.rid
+  SELECT DISTINCT model_id, cluster, center FROM saved_centres
 )
-SELECT cluster, final_cluster, count(*) AS rows FROM f WHERE cluster <> final_cluster GROUP BY cluster, final_cluster
+SELECT c.model_id, c.cluster, b.feature,
+  CASE WHEN b.hi = b.lo THEN b.lo ELSE c.center[b.pos] * (b.hi - b.lo) + b.lo END AS value
+FROM c JOIN b ON b.model_id = c.model_id
 """
 
-# Size and rate of each cluster of model 4.
-SAMPLING_RATES_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 4
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 4
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-), sizes AS (
-  SELECT cluster, count(*) AS size FROM a GROUP BY cluster
-), cut AS (
-  SELECT (SELECT count(*) FROM a) // (4 * 70) AS cutoff
-), mc AS (
-  SELECT cluster, size FROM sizes, cut WHERE size < cutoff
-), f AS (
-  SELECT a.*, CASE WHEN a.cluster IN (SELECT cluster FROM mc) THEN o.best.c ELSE a.cluster END AS final_cluster
-  FROM a LEFT JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': c.cluster}) AS best
-    FROM a JOIN c ON c.cluster <> a.cluster GROUP BY rid) o USING (rid)
-), r AS (
-  SELECT k.range::INTEGER AS cluster, coalesce(s.size, 0) AS size,
-    CASE WHEN coalesce(s.size, 0) = 0 THEN 1.0::DOUBLE ELSE least(1.0::DOUBLE, 30::DOUBLE / s.size) END AS rate
-  FROM range(70) k LEFT JOIN sizes s ON s.cluster = k.range
-), sm AS (
-  SELECT f.*, (('0x' || substr(md5('sample:1:' || f.point_id::VARCHAR), 1, 8))::BIGINT)::DOUBLE
-              / 4294967296::DOUBLE < coalesce(r.rate, 1.0) AS sampled
-  FROM f LEFT JOIN r ON r.cluster = f.final_cluster
-), kn AS (
-  SELECT f.rid, CASE WHEN count(*) < 2 THEN NULL
-    ELSE list_avg(list_sort(list((f.sx - s.sx) * (f.sx - s.sx) + (f.sy - s.sy) * (f.sy - s.sy)))[2:5]) END AS score
-  FROM f, (SELECT sx, sy FROM sm WHERE sampled) s GROUP BY f.rid
-)
-SELECT cluster, size, rate FROM r
+# Nearest centre of model 2 for every usable point, and the points per centre.
+ASSIGN_CLUSTERS_SQL = _labelled_sql(2) + " SELECT point_id, cluster FROM a"
+CLUSTER_SIZES_SQL = _labelled_sql(2) + " SELECT cluster, count(*) AS size FROM a GROUP BY cluster"
+
+# Squared distance to the nearest centre of model 1, and its statistics per cluster.
+CENTROID_DISTANCE_SQL = _labelled_sql(1) + " SELECT point_id, cluster, score FROM a"
+CLUSTER_SCORE_STATS_SQL = _labelled_sql(1) + """
+SELECT cluster, count(*) AS size, avg(score) AS score_mean, stddev_samp(score) AS score_std FROM a GROUP BY cluster
 """
 
-# The seeded sample under model 4.
-STRATIFIED_SAMPLE_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 4
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 4
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-), sizes AS (
-  SELECT cluster, count(*) AS size FROM a GROUP BY cluster
-), cut AS (
-  SELECT (SELECT count(*) FROM a) // (4 * 70) AS cutoff
-), mc AS (
-  SELECT cluster, size FROM sizes, cut WHERE size < cutoff
-), f AS (
-  SELECT a.*, CASE WHEN a.cluster IN (SELECT cluster FROM mc) THEN o.best.c ELSE a.cluster END AS final_cluster
-  FROM a LEFT JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': c.cluster}) AS best
-    FROM a JOIN c ON c.cluster <> a.cluster GROUP BY rid) o USING (rid)
-), r AS (
-  SELECT k.range::INTEGER AS cluster, coalesce(s.size, 0) AS size,
-    CASE WHEN coalesce(s.size, 0) = 0 THEN 1.0::DOUBLE ELSE least(1.0::DOUBLE, 30::DOUBLE / s.size) END AS rate
-  FROM range(70) k LEFT JOIN sizes s ON s.cluster = k.range
-), sm AS (
-  SELECT f.*, (('0x' || substr(md5('sample:1:' || f.point_id::VARCHAR), 1, 8))::BIGINT)::DOUBLE
-              / 4294967296::DOUBLE < coalesce(r.rate, 1.0) AS sampled
-  FROM f LEFT JOIN r ON r.cluster = f.final_cluster
-), kn AS (
-  SELECT f.rid, CASE WHEN count(*) < 2 THEN NULL
-    ELSE list_avg(list_sort(list((f.sx - s.sx) * (f.sx - s.sx) + (f.sy - s.sy) * (f.sy - s.sy)))[2:5]) END AS score
-  FROM f, (SELECT sx, sy FROM sm WHERE sampled) s GROUP BY f.rid
-)
-SELECT point_id, x, y, final_cluster FROM sm WHERE sampled
+# The 5-deviation rule and the 6.2-times-mean rule under model 1, and the points that the first one flags.
+FLAG_SIGMA_SQL = _labelled_sql(1) + _statistics_sql("a", "cluster") + """
+SELECT point_id, cluster, score, coalesce(score > score_mean + 5e0 * score_std, false) AS is_outlier FROM st
+"""
+FLAG_MEAN_RATIO_SQL = _labelled_sql(1) + _statistics_sql("a", "cluster") + """
+SELECT point_id, cluster, score, coalesce(score > 6.2e0 * score_mean, false) AS is_outlier FROM st
+"""
+SELECT_OUTLIERS_SQL = _labelled_sql(1) + _statistics_sql("a", "cluster") + """
+SELECT point_id, x, y FROM st WHERE coalesce(score > score_mean + 5e0 * score_std, false)
 """
 
-# Neighbour score against the seeded sample under model 4.
-SAMPLE_KNN_DISTANCE_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 4
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 4
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-), sizes AS (
-  SELECT cluster, count(*) AS size FROM a GROUP BY cluster
-), cut AS (
-  SELECT (SELECT count(*) FROM a) // (4 * 70) AS cutoff
-), mc AS (
-  SELECT cluster, size FROM sizes, cut WHERE size < cutoff
-), f AS (
-  SELECT a.*, CASE WHEN a.cluster IN (SELECT cluster FROM mc) THEN o.best.c ELSE a.cluster END AS final_cluster
-  FROM a LEFT JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': c.cluster}) AS best
-    FROM a JOIN c ON c.cluster <> a.cluster GROUP BY rid) o USING (rid)
-), r AS (
-  SELECT k.range::INTEGER AS cluster, coalesce(s.size, 0) AS size,
-    CASE WHEN coalesce(s.size, 0) = 0 THEN 1.0::DOUBLE ELSE least(1.0::DOUBLE, 30::DOUBLE / s.size) END AS rate
-  FROM range(70) k LEFT JOIN sizes s ON s.cluster = k.range
-), sm AS (
-  SELECT f.*, (('0x' || substr(md5('sample:1:' || f.point_id::VARCHAR), 1, 8))::BIGINT)::DOUBLE
-              / 4294967296::DOUBLE < coalesce(r.rate, 1.0) AS sampled
-  FROM f LEFT JOIN r ON r.cluster = f.final_cluster
-), kn AS (
-  SELECT f.rid, CASE WHEN count(*) < 2 THEN NULL
-    ELSE list_avg(list_sort(list((f.sx - s.sx) * (f.sx - s.sx) + (f.sy - s.sy) * (f.sy - s.sy)))[2:5]) END AS score
-  FROM f, (SELECT sx, sy FROM sm WHERE sampled) s GROUP BY f.rid
-)
-SELECT f.point_id, kn.score FROM f JOIN kn USING (rid)
+# Micro-clusters of model 4, final clusters, and the rows moved between clusters.
+MICRO_CLUSTERS_SQL = _MICRO_SQL + " SELECT cluster, size FROM mc"
+REASSIGN_MICRO_CLUSTERS_SQL = _FINAL_SQL + " SELECT point_id, cluster, final_cluster FROM f"
+MICRO_CLUSTER_MOVES_SQL = _FINAL_SQL + """
+SELECT cluster, final_cluster, count(*) AS rows FROM f WHERE cluster <> final_cluster GROUP BY cluster, final_cluster
 """
 
-# The neighbour detector under model 4.
-KNN_OUTLIERS_SAVED_MODEL_SQL = """
-WITH b AS (
-  SELECT max(lo) FILTER (WHERE feature = 'x') AS xlo, max(hi) FILTER (WHERE feature = 'x') AS xhi,
-         max(lo) FILTER (WHERE feature = 'y') AS ylo, max(hi) FILTER (WHERE feature = 'y') AS yhi
-  FROM saved_bounds WHERE model_id = 4
-), p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
-    CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
-    CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
-  FROM points, b WHERE isfinite(x) AND isfinite(y)
-), c AS (
-  SELECT DISTINCT cluster, center[1] AS cx, center[2] AS cy FROM saved_centres WHERE model_id = 4
-), a AS (
-  SELECT p.*, best.c AS cluster, best.d AS score FROM p JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': cluster}) AS best
-    FROM p, c GROUP BY rid) USING (rid)
-), sizes AS (
-  SELECT cluster, count(*) AS size FROM a GROUP BY cluster
-), cut AS (
-  SELECT (SELECT count(*) FROM a) // (4 * 70) AS cutoff
-), mc AS (
-  SELECT cluster, size FROM sizes, cut WHERE size < cutoff
-), f AS (
-  SELECT a.*, CASE WHEN a.cluster IN (SELECT cluster FROM mc) THEN o.best.c ELSE a.cluster END AS final_cluster
-  FROM a LEFT JOIN (
-    SELECT rid, min({'d': (sx - cx) * (sx - cx) + (sy - cy) * (sy - cy), 'c': c.cluster}) AS best
-    FROM a JOIN c ON c.cluster <> a.cluster GROUP BY rid) o USING (rid)
-), r AS (
-  SELECT k.range::INTEGER AS cluster, coalesce(s.size, 0) AS size,
-    CASE WHEN coalesce(s.size, 0) = 0 THEN 1.0::DOUBLE ELSE least(1.0::DOUBLE, 30::DOUBLE / s.size) END AS rate
-  FROM range(70) k LEFT JOIN sizes s ON s.cluster = k.range
-), sm AS (
-  SELECT f.*, (('0x' || substr(md5('sample:1:' || f.point_id::VARCHAR), 1, 8))::BIGINT)::DOUBLE
-              / 4294967296::DOUBLE < coalesce(r.rate, 1.0) AS sampled
-  FROM f LEFT JOIN r ON r.cluster = f.final_cluster
-), kn AS (
-  SELECT f.rid, CASE WHEN count(*) < 2 THEN NULL
-    ELSE list_avg(list_sort(list((f.sx - s.sx) * (f.sx - s.sx) + (f.sy - s.sy) * (f.sy - s.sy)))[2:5]) END AS score
-  FROM f, (SELECT sx, sy FROM sm WHERE sampled) s GROUP BY f.rid
-), j AS (
-  SELECT sm.point_id, sm.x, sm.y, sm.cluster, sm.final_cluster, sm.sampled, kn.score FROM sm JOIN kn USING (rid)
-), st AS (
-  SELECT *, avg(score) OVER (PARTITION BY final_cluster) AS score_mean,
-            stddev_samp(score) OVER (PARTITION BY final_cluster) AS score_std FROM j
-)
+# Size and rate of each cluster of model 4, and the seeded sample.
+SAMPLING_RATES_SQL = _MICRO_SQL + _RATES_SQL + " SELECT cluster, size, rate FROM r"
+STRATIFIED_SAMPLE_SQL = _SAMPLED_SQL + " SELECT point_id, x, y, final_cluster FROM sm WHERE sampled"
+
+# Neighbour score against the seeded sample under model 4, and the detector built on it.
+SAMPLE_KNN_DISTANCE_SQL = _NEIGHBOURS_SQL + " SELECT point_id, score FROM j"
+KNN_OUTLIERS_SAVED_MODEL_SQL = _NEIGHBOURS_SQL + _statistics_sql("j", "final_cluster") + """
 SELECT point_id, x, y, cluster, final_cluster, sampled, score, score_mean, score_std,
        coalesce(score > 6.2e0 * score_mean, false) AS is_outlier FROM st
 """
