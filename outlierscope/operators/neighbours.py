@@ -6,181 +6,95 @@ skipped, even when the point itself is not in the sample; with fewer sampled
 points the mean covers those left, and with fewer than two the score is NULL.
 
 This is a k-nearest-neighbour search of every point against a sample of
-about ``target·k`` rows. It runs as one ``mapInArrow`` pass over the points:
-each Arrow batch is cut into blocks, a block's distance matrix to the sample
-is built with numpy, and only the ``skip + neighbors`` smallest distances per
-row are kept (``numpy.partition``), so memory stays bounded by the block.
-
-The sample reaches the tasks in one of two ways, chosen by its measured size:
-
-* at most ``max_broadcast_bytes``: collected once and broadcast;
-* larger: written as a Parquet table to the shared folder and streamed by
-  every task in fixed-size chunks, keeping a running top list per row. No
-  single task, group or the driver ever holds more than one chunk.
+about ``target·k`` rows, done in ``mapInArrow`` passes over the points: blocks
+of rows get a distance matrix to the sample, of which only the
+``skip + neighbors`` smallest distances per row are kept, so memory stays
+bounded by the block.
+
+Of equal sampled points only as many copies are kept as can be among those
+smallest distances, which leaves every score as it is. The sample is broadcast
+in parts of at most ``max_broadcast_bytes``, one pass each (one in all, for
+usual samples), and the smallest distances are carried from pass to pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from outlierscope.functions.nearest import features_matrix
+from outlierscope.functions.nearest import features_matrix, sqdist_matrix
 from outlierscope.session import fresh_dir
+from outlierscope.sources.sinks import write_table
 
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Rows of the distance matrix are processed in blocks of about this many cells.
+# The distance matrix is made in blocks of about this many cells.
 _BLOCK_CELLS = 2_000_000
-# Sample rows per chunk when the sample is streamed from the shared table.
-_CHUNK_ROWS = 65_536
-
-
-def _sqdist(x: np.ndarray, s: np.ndarray) -> np.ndarray:
-    """Squared distances (rows of x) × (rows of s), coordinates added left to right."""
-    diff = x[:, 0:1] - s[None, :, 0]
-    d = diff * diff
-    for j in range(1, x.shape[1]):
-        diff = x[:, j:j + 1] - s[None, :, j]
-        d += diff * diff
-    return d
-
-
-def _top_m(x: np.ndarray, chunks: Callable[[], Iterator[np.ndarray]], m: int) -> tuple[np.ndarray, int]:
-    """The m smallest distances from each row of x to all sample chunks, sorted, and the sample size."""
-    best = np.full((x.shape[0], 0), np.inf)
-    seen = 0
-    for s in chunks():
-        if len(s) == 0:
-            continue
-        seen += len(s)
-        cat = np.concatenate([best, _sqdist(x, s)], axis=1)
-        if cat.shape[1] > m:
-            cat = np.partition(cat, m - 1, axis=1)[:, :m]
-        best = cat
-    best = np.sort(best, axis=1)
-    return best, seen
-
-
-def _mean_after_skip(best: np.ndarray, seen: int, skip: int, neighbors: int) -> np.ndarray:
-    """Mean of sorted positions skip..skip+neighbors-1 (fewer when fewer exist); NaN when none."""
-    count = min(neighbors, seen - skip)
-    if count <= 0:
-        return np.full(best.shape[0], np.nan)
-    total = best[:, skip].copy()
-    for j in range(skip + 1, skip + count):
-        total += best[:, j]
-    return total / count
-
-
-def _make_kernel(source, dim: int, skip: int, neighbors: int, features: str,
-                 cluster: str | None, out: str):
-    """Build the ``mapInArrow`` function; ``source`` yields sample chunks for a cluster (or all)."""
-    m = skip + neighbors
-
-    def score_rows(x: np.ndarray, group) -> np.ndarray:
-        scores = np.empty(x.shape[0])
-        probe = source(group)
-        n_sample = probe.size()
-        block = max(1, _BLOCK_CELLS // max(1, min(n_sample, _CHUNK_ROWS)))
-        for start in range(0, x.shape[0], block):
-            xb = x[start:start + block]
-            best, seen = _top_m(xb, probe.chunks, m)
-            scores[start:start + block] = _mean_after_skip(best, seen, skip, neighbors)
-        return scores
-
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                scores = np.empty(0)
-            else:
-                x = features_matrix(batch.column(features), dim)
-                if cluster is None:
-                    scores = score_rows(x, None)
-                else:
-                    labels = batch.column(cluster).to_numpy(zero_copy_only=False)
-                    scores = np.empty(n)
-                    for g in np.unique(labels):
-                        sel = labels == g
-                        scores[sel] = score_rows(x[sel], int(g))
-            arr = pa.array(scores, type=pa.float64(), mask=np.isnan(scores))
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [arr], names=list(batch.schema.names) + [out])
-
-    return kernel
-
-
-class _InMemorySample:
-    def __init__(self, feats: np.ndarray):
-        self.feats = feats
-
-    def size(self) -> int:
-        return len(self.feats)
-
-    def chunks(self) -> Iterator[np.ndarray]:
-        for start in range(0, max(len(self.feats), 1), _CHUNK_ROWS):
-            yield self.feats[start:start + _CHUNK_ROWS]
+_BLOCK_SAMPLE = 65_536
+CHAINED_PASSES = 4  # passes in one Spark job; then the rows are written
 
 
-class _BroadcastSource:
-    """Sample held in a broadcast variable: features (S, d) and cluster labels (S,)."""
+def _merge_nearest(best: np.ndarray, x: np.ndarray, sample: np.ndarray) -> None:
+    """Merge distances to ``sample`` into ``best``, the smallest ones of each row of ``x``; NaN marks a free place."""
+    m = best.shape[1]
+    rows = max(1, _BLOCK_CELLS // max(1, min(len(sample), _BLOCK_SAMPLE)))
+    for i in range(0, len(x), rows):
+        for j in range(0, len(sample), _BLOCK_SAMPLE):
+            found = sqdist_matrix(x[i:i + rows], sample[j:j + _BLOCK_SAMPLE])
+            both = np.concatenate([best[i:i + rows], found], axis=1)
+            best[i:i + rows] = np.partition(both, m - 1, axis=1)[:, :m]
 
-    def __init__(self, bc):
-        self.bc = bc
-        self._by_group = None
 
-    def __call__(self, group):
-        value = self.bc.value
-        if group is None:
-            return _InMemorySample(value["features"])
-        if self._by_group is None:
-            labels = value["cluster"]
-            self._by_group = {int(g): value["features"][labels == g] for g in np.unique(labels)}
-        return _InMemorySample(self._by_group.get(group, np.empty((0, value["features"].shape[1]))))
+def _mean_after_skip(best: np.ndarray, skip: int) -> np.ndarray:
+    """Mean of each row's sorted distances without the first ``skip``; NaN when none is left."""
+    rest = np.sort(best, axis=1)[:, skip:]
+    there = ~np.isnan(rest)
+    total = np.zeros(len(rest))
+    for j in range(rest.shape[1]):
+        total += np.where(there[:, j], rest[:, j], 0.0)
+    count = there.sum(axis=1)
+    return np.where(count > 0, total / np.maximum(count, 1), np.nan)
 
 
-class _TableSample:
-    def __init__(self, path: str, features: str, cluster: str | None, group, dim: int):
-        self.path, self.features, self.cluster, self.group, self.dim = path, features, cluster, group, dim
-        self._size = None
-
-    def _dataset(self):
-        import pyarrow.dataset as ds
-        from pyarrow import fs
-
-        filesystem, root = fs.FileSystem.from_uri(self.path)
-        return ds.dataset(root, filesystem=filesystem, format="parquet")
-
-    def _filter(self):
-        import pyarrow.dataset as ds
-
-        if self.group is None or self.cluster is None:
-            return None
-        return ds.field(self.cluster) == self.group
-
-    def size(self) -> int:
-        if self._size is None:
-            self._size = self._dataset().count_rows(filter=self._filter())
-        return self._size
-
-    def chunks(self) -> Iterator[np.ndarray]:
-        scanner = self._dataset().scanner(
-            columns=[self.features], filter=self._filter(), batch_size=_CHUNK_ROWS)
-        for b in scanner.to_batches():
-            if b.num_rows:
-                yield features_matrix(b.column(0), self.dim)
+def _search(part: Broadcast, dim: int, m: int, features: str, within: str | None, carried: str, finish):
+    """One pass: ``carried`` holds each row's ``m`` smallest distances so far, if there was a pass before.
 
+    The last pass has ``finish``, which turns them into the value of the row.
+    """
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample, labels = part.value["features"], part.value["cluster"]
+        for batch in batches:
+            names = [n for n in batch.schema.names if n != carried]
+            x = features_matrix(batch.column(features), dim)
+            best = (features_matrix(batch.column(carried), m).copy() if carried in batch.schema.names
+                    else np.full((len(x), m), np.nan))
+            if within is None:
+                _merge_nearest(best, x, sample)
+            else:
+                own = batch.column(within).to_numpy(zero_copy_only=False)
+                for group in np.unique(own):
+                    rows = np.flatnonzero(own == group)
+                    nearest = best[rows]
+                    _merge_nearest(nearest, x[rows], sample[labels == group])
+                    best[rows] = nearest
+            if finish:
+                value = finish(best)
+                found = pa.array(value, mask=np.isnan(value))
+            else:
+                found = pa.FixedSizeListArray.from_arrays(pa.array(best.ravel()), m).cast(pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [found], names=names + [carried])
+    return search
 
-class _TableSource:
-    def __init__(self, path: str, features: str, cluster: str | None, dim: int):
-        self.path, self.features, self.cluster, self.dim = path, features, cluster, dim
 
-    def __call__(self, group):
-        return _TableSample(self.path, self.features, self.cluster, group, self.dim)
+def _capped_copies(sample: DataFrame, columns: Sequence[str], most: int) -> DataFrame:
+    """``sample`` with at most ``most`` rows of each kind."""
+    counted = sample.groupBy(*columns).agg(F.least(F.count(F.lit(1)), F.lit(most)).cast("int").alias("_copies"))
+    return counted.select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).select(*columns)
 
 
 def sample_knn_distance(
@@ -201,23 +115,22 @@ def sample_knn_distance(
     row of ``df`` keeps its place; repeated sampled rows count separately.
     """
     spark = df.sparkSession
-    cols = [F.col(features).alias(features)]
-    if within:
-        cols.append(F.col(within).cast("int").alias(within))
-    sample = sample.select(*cols)
-    n_sample = sample.count()
-    if n_sample * (dim + 1) * 8 <= max_broadcast_bytes:
-        table = sample.toArrow()
-        feats = (features_matrix(table.column(features), dim) if n_sample
-                 else np.empty((0, dim)))
-        labels = (table.column(within).to_numpy(zero_copy_only=False).astype(np.int64)
-                  if within else np.zeros(n_sample, dtype=np.int64))
-        bc = spark.sparkContext.broadcast({"features": feats, "cluster": labels})
-        source = _BroadcastSource(bc)
-    else:
-        path = fresh_dir(spark, "knn-sample")
-        sample.write.parquet(path)
-        source = _TableSource(path, features, within, dim)
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType(), True)])
-    kernel = _make_kernel(source, dim, skip, neighbors, features, within, out)
-    return df.mapInArrow(kernel, schema)
+    m = skip + neighbors
+    columns = [F.col(features)] + ([F.col(within).cast("int").alias(within)] if within else [])
+    names = [features] + ([within] if within else [])
+    points = write_table(_capped_copies(sample.select(*columns), names, m), fresh_dir(spark, "knn-sample"))
+    part_rows = max(1, max_broadcast_bytes // ((dim + 1) * 8))
+    parts = max(1, -(-points.count() // part_rows))
+    with_nearest = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.DoubleType()))])
+    with_score = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType())])
+    found = df
+    for i in range(parts):
+        held = points.where(F.pmod(F.xxhash64(*names), F.lit(parts)) == i).toArrow()
+        labels = held.column(within).to_numpy().astype(np.int64) if within else np.zeros(held.num_rows, np.int64)
+        part = spark.sparkContext.broadcast({"features": features_matrix(held.column(features), dim), "cluster": labels})
+        last = i == parts - 1
+        finish = (lambda best: _mean_after_skip(best, skip)) if last else None
+        found = found.mapInArrow(_search(part, dim, m, features, within, out, finish), with_score if last else with_nearest)
+        if not last and i % CHAINED_PASSES == CHAINED_PASSES - 1:
+            found = write_table(found, fresh_dir(spark, "knn-nearest"))
+    return found

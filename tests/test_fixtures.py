@@ -114,14 +114,14 @@ def test_neighbour_score(spark, sample, query, score):
     assert got == score
 
 
-def test_neighbour_score_streams_a_large_sample(spark):
+def test_neighbour_score_with_a_sample_in_parts(spark):
     rng = np.random.default_rng(5)
     sample = rng.random((300, 2))
     query = rng.random((40, 2))
     schema = "id int, features array<double>"
     s = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(sample)], schema)
     q = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(query)], schema)
-    small = {r["id"]: r["score"] for r in nb.sample_knn_distance(q, s, 2, max_broadcast_bytes=100).collect()}
+    small = {r["id"]: r["score"] for r in nb.sample_knn_distance(q, s, 2, max_broadcast_bytes=1200).collect()}
     big = {r["id"]: r["score"] for r in nb.sample_knn_distance(q, s, 2).collect()}
     for i, p in enumerate(query):
         d = np.sort(((sample - p) ** 2).sum(axis=1))
@@ -240,11 +240,11 @@ def test_report_lines(spark):
     assert outlier_lines(df).collect()[0]["line"] == "Outlier (x,y): ( 1.0E7 , -0.5)"
 
 
-def test_neighbour_detector_same_with_streamed_sample(spark, sf0001):
+def test_neighbour_detector_same_with_sample_in_parts(spark, sf0001):
     pts = spark.read.parquet(f"{sf0001}/points.parquet")
     a = det.knn_outliers(pts, ["x", "y"], "point_id")
     b = det.knn_outliers(pts, ["x", "y"], "point_id", model=a.model, bounds=a.bounds,
-                         max_broadcast_bytes=0)
+                         max_broadcast_bytes=10_000)
     cols = ["point_id", "final_cluster", "sampled", "score", "is_outlier"]
     assert sorted(a.rows.select(cols).collect()) == sorted(b.rows.select(cols).collect())
 
@@ -306,10 +306,20 @@ def test_fewer_distinct_ids_than_k(spark):
     assert sorted(r["cluster"] for r in a.rows.collect()) == [0, 0, 1]
 
 
-def test_within_cluster_scores_same_with_streamed_sample(spark, sf0001):
+def test_within_cluster_scores_same_with_sample_in_parts(spark, sf0001):
     pts = spark.read.parquet(f"{sf0001}/points.parquet")
     a = det.knn_outliers(pts, ["x", "y"], "point_id", within_cluster=True)
     b = det.knn_outliers(pts, ["x", "y"], "point_id", within_cluster=True, model=a.model,
-                         bounds=a.bounds, max_broadcast_bytes=0)
+                         bounds=a.bounds, max_broadcast_bytes=10_000)
     cols = ["point_id", "final_cluster", "score", "is_outlier"]
     assert sorted(a.rows.select(cols).collect()) == sorted(b.rows.select(cols).collect())
+
+
+def test_copies_of_sampled_points_count_each(spark):
+    # one point sampled a thousand times, as when a large micro-cluster moves whole
+    sample = [[1.0, 0.0]] * 1000 + [[0.0, 0.0], [3.0, 0.0]]
+    query = [[0.0, 0.0], [1.0, 0.0], [3.0, 0.0]]
+    s = spark.createDataFrame([(p,) for p in sample], "features array<double>")
+    q = spark.createDataFrame([(p,) for p in query], "features array<double>")
+    got = {r["features"][0]: r["score"] for r in nb.sample_knn_distance(q, s, 2).collect()}
+    assert got == {0.0: 1.0, 1.0: 0.0, 3.0: 4.0}
