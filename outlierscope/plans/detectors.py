@@ -34,6 +34,7 @@ from outlierscope.operators import neighbours as nb
 from outlierscope.operators import sampling as sp
 from outlierscope.operators import scoring as sc
 from outlierscope.session import fresh_dir
+from outlierscope.sources.sinks import write_table
 
 
 @dataclass
@@ -83,26 +84,24 @@ def centroid_outliers(
     """
     idc = F.col(id_col) if isinstance(id_col, str) else id_col
     usable = ft.usable_rows(df, cols)
-    # a narrow cached copy serves the bounds, the fit and the statistics;
-    # only the returned rows (and whatever the caller writes) read the input again
-    narrow = [c for c in cols] + ([idc.alias("_fit_id")] if idc is not None else [])
-    cached = usable.select(*narrow).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n, seen = ft.count_and_bounds(cached, cols)
-        bounds = bounds or seen
-        scaled = ft.minmax_scale(cached, cols, bounds)
-        if model is None:
-            model = cl.fit_kmeans(scaled, k, "_fit_id" if idc is not None else None, seed,
-                                  max_iter, method, cached=True, n_rows=n)
-        stats = (sc.collect_cluster_stats(cl.assign_clusters(scaled, model, distance_out="score"))
-                 if model.k else {})
-    finally:
-        cached.unpersist()
+    if model is None or bounds is None:
+        # a narrow cached copy serves the bounds and the fit
+        narrow = [c for c in cols] + ([idc.alias("_fit_id")] if idc is not None else [])
+        cached = usable.select(*narrow).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            n, seen = ft.count_and_bounds(cached, cols)
+            bounds = bounds or seen
+            if model is None:
+                model = cl.fit_kmeans(ft.minmax_scale(cached, cols, bounds), k, "_fit_id" if idc is not None else None,
+                                      seed, max_iter, method, cached=True, n_rows=n)
+        finally:
+            cached.unpersist()
     rows = ft.minmax_scale(usable, cols, bounds)
     if model.k == 0:
         return Detection(_empty_scored(rows), model, bounds)
-    scored = cl.assign_clusters(rows, model, distance_out="score")
-    scored = sc.with_stats_literal(scored, stats, "cluster")
+    # written once: the statistics, the result and any report read the same scored rows
+    scored = write_table(cl.assign_clusters(rows, model, distance_out="score"), fresh_dir(df.sparkSession, "centroid-scores"))
+    scored = sc.with_stats_literal(scored, sc.collect_cluster_stats(scored), "cluster")
     scored = sc.flag_sigma(scored, factor) if rule == "sigma" else sc.flag_mean_ratio(scored, factor)
     return Detection(scored, model, bounds)
 

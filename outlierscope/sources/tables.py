@@ -19,6 +19,9 @@ from outlierscope.operators.clustering import KMeansModel, model_from_rows
 from outlierscope.operators.features import Bounds
 
 
+MAX_SPREAD_BYTES = 1 << 30
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -26,11 +29,12 @@ def table_path(folder: str, name: str) -> str:
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the session's cores when its scan yields fewer partitions.
 
-    A small table stored as one Parquet row group is read by a single task;
-    large inputs already split into many partitions and pass through unchanged.
+    A small table stored as one Parquet row group is read by a single task.
+    Tables over ``MAX_SPREAD_BYTES`` are never shuffled for this.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size <= MAX_SPREAD_BYTES and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 

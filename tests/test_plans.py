@@ -2,7 +2,9 @@
 
 import re
 
+from outlierscope.operators import cleaning
 from outlierscope.plans import fitted, saved_model
+from outlierscope.sources.text import read_numbered_lines
 
 
 def plan_of(df) -> str:
@@ -35,3 +37,21 @@ def test_saved_model_scan_reads_only_needed_columns(spark, sf0001):
 def test_cluster_stats_aggregate_partially(spark, sf0001):
     plan = plan_of(saved_model.cluster_score_stats(spark, sf0001))
     assert "partial_avg" in plan or "partial_stddev_samp" in plan
+
+
+def test_copies_of_lines_are_dropped_by_hash(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/point_lines.parquet")
+    for df in (cleaning.ingest_point_lines(lines)[0], cleaning.line_validation_counts(lines)):
+        plan = plan_of(df)
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_line_numbers_need_no_shuffle_of_text(spark, tmp_path):
+    spark.createDataFrame([("1,2",), ("3,4",)], "value string").write.text(str(tmp_path / "points"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(read_numbered_lines(spark, str(tmp_path / "points")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
