@@ -9,8 +9,12 @@ registers are candidates. Every group of candidates is then checked on its full
 shingle sets, and confirmed links are joined into components.
 
 Texts with equal shingle sets are one set throughout, so exact copies cost one
-row. A large group of candidates is cut into blocks that are compared two by
-two, and of the links found in a block only a spanning forest leaves the task.
+row. A large group of candidates is cut into blocks, and each block is checked
+together with a few members that all blocks of the group share. In a group of
+near copies this already joins nearly all of them; the few that stay outside the
+group's largest component are then checked against the whole group, so no link
+is lost and the work grows with the group, not with its square. Of the links
+found in a block only a spanning forest leaves the task.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from outlierscope.llm.frames import documents, id_and_text, written
 
 BANDS, ROWS = 20, 5
 BLOCK = 2048
+SHARED = 64  # members of a large group, on average, that are in all of its blocks
 COLUMNS = 4096  # shingles compared in one matrix product
 M1, M2, GOLDEN = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15)
 
@@ -175,19 +180,55 @@ def _check_groups(similar: Callable):
     return check
 
 
-def _candidate_groups(sets: DataFrame) -> DataFrame:
-    """Rows (group, set_id): sets that agree on a band, each distinct group once, large ones in pairs of blocks."""
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Rows (band, n, set_id): the ``n`` sets that agree on a band, each distinct group once."""
     banded = sets.select("set_id", F.explode("bands").alias("band"))
     groups = (banded.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(20)")).alias("who"))
               .where("n > 1").groupBy("n", "who").agg(F.min("band").alias("band")).select("band", "n"))
-    blocks = F.ceil(F.col("n") / (BLOCK / 2)).cast("int")
-    own = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks")).cast("int")
-    pairs = F.when(F.col("n") <= BLOCK, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
-        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                    lambda other: F.struct(F.least(other, "own").alias("i"), F.greatest(other, "own").alias("j"))))
-    return (banded.join(groups, "band").withColumn("blocks", blocks).withColumn("own", own)
-            .select("set_id", "band", F.explode(pairs).alias("pair"))
-            .select(F.xxhash64("band", "pair.i", "pair.j").alias("group"), "set_id"))
+    return banded.join(groups, "band").select("band", "n", "set_id")
+
+
+def _blocks(n):
+    return F.ceil(n / (BLOCK / 2)).cast("int")
+
+
+def _own_block(blocks):
+    return F.pmod(F.xxhash64("set_id", F.lit(1)), blocks).cast("int")
+
+
+def _in_blocks(candidates: DataFrame) -> DataFrame:
+    """Rows (group, set_id): small groups whole, large ones in blocks with some members in common."""
+    blocks = F.when(F.col("n") <= BLOCK, 1).otherwise(_blocks(F.col("n")))
+    shared = F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("n")) < SHARED
+    places = F.when(shared, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_own_block(blocks)))
+    return (candidates.select("band", "set_id", F.explode(places).alias("block"))
+            .select(F.xxhash64("band", "block").alias("group"), "set_id"))
+
+
+def _still_apart(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows (group, set_id) that bring each member outside a large group's largest component together with all others."""
+    large = (candidates.where(F.col("n") > BLOCK).join(components, "set_id", "left")
+             .withColumn("component", F.coalesce("component", "set_id")))
+    parts = large.groupBy("band", "component").agg(F.count("*").alias("size"))
+    largest = (parts.groupBy("band").agg(F.max(F.struct("size", "component")).alias("most"), F.sum("size").alias("all"))
+               .select("band", F.col("most.component").alias("main"), F.col("most.size").alias("inside"),
+                       (F.col("all") - F.col("most.size")).alias("outside")).where("outside > 0"))
+    # the blocks of outside members come first; they meet all blocks, the others only these
+    apart, first = F.col("component") != F.col("main"), _blocks(F.col("outside"))
+    own = F.when(apart, _own_block(first)).otherwise(first + _own_block(_blocks(F.col("inside"))))
+    met = F.sequence(F.lit(0), F.when(apart, first + _blocks(F.col("inside"))).otherwise(first) - 1)
+    return (large.join(largest, "band").select("band", "set_id", own.alias("own"), F.explode(met).alias("other"))
+            .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "set_id"))
+
+
+def _links(members: DataFrame, docs: DataFrame, words: int, similar: Callable) -> DataFrame:
+    """Confirmed links (a, b) within the groups of ``members``; the sets are made anew from the texts."""
+    wanted = members.select(F.col("set_id").alias("doc_id")).distinct()
+    elements = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, elements array<long>")
+                .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "set_id"))
+    grouped = members.join(elements, "set_id").select("group", "set_id", "elements")
+    return (grouped.repartition("group").sortWithinPartitions("group")
+            .mapInArrow(_check_groups(similar), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS,
@@ -210,18 +251,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     filled = signed.where("n_shingles > 0")
     # equal sets have equal bands, so any of them will do
     sets = written(filled.groupBy(*key).agg(F.min("doc_id").alias("set_id"), F.first("bands").alias("bands")), "sets")
-    members = written(_candidate_groups(sets), "candidates")
-    wanted = members.select(F.col("set_id").alias("doc_id")).distinct()
-    elements = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, elements array<long>")
-                .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "set_id"))
+    candidates = written(_candidates(sets), "candidates")
 
     def similar(shared, a, b):
         return 100 * shared >= percent * (a + b - shared)
 
-    grouped = members.join(elements, "set_id").select("group", "set_id", "elements")
-    links = (grouped.repartition("group").sortWithinPartitions("group")
-             .mapInArrow(_check_groups(similar), "a long, b long"))
-    found = connected_components(links).withColumnRenamed("node", "set_id")
+    found = connected_components(_links(_in_blocks(candidates), docs, words, similar))
+    apart = written(_still_apart(candidates, found.withColumnRenamed("node", "set_id")), "apart")
+    if not apart.isEmpty():
+        found = connected_components(found.toDF("a", "b").union(_links(apart, docs, words, similar)))
+    found = found.withColumnRenamed("node", "set_id")
     classes = sets.select(*key, "set_id").join(found, "set_id", "left")
     return (signed.join(classes, key, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "set_id", "doc_id").alias("component_id"))

@@ -62,12 +62,11 @@ def brute_force_groups(docs, words, percent):
         w = (text or "").encode().lower().split()
         sets[doc] = {tuple(w[i:i + words]) for i in range(max(1, len(w) - words + 1))} if w else set()
     root = {d: d for d in sets}
+    links = [(a, b) for a in sets for b in sets
+             if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0]
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                shared = len(sets[a] & sets[b])
-                if shared and 100 * shared >= percent * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     return sets, root
 
 
@@ -87,12 +86,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
-def test_large_candidate_groups_are_compared_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("rows", [1, 5])
+def test_large_candidate_groups_are_compared_in_blocks(spark, monkeypatch, rows):
+    """With one register to a band, groups hold many sets that are not similar."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "SHARED", 2)
+    r = np.random.default_rng(10)
     text = [f"w{i}" for i in range(200)]
     docs = [(i, " ".join([*text[:i], f"x{i}", *text[i + 1:]])) for i in range(40)]
-    got = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
-    assert {r["component_id"] for r in got} == {0}
+    docs += [(100 + i, " ".join([*text[:end], *(f"y{i // 3}-{j}" for j in range(200 - end))]))
+             for i, end in enumerate(r.integers(60, 190, 40))]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    got = near_duplicates.near_duplicates(table, rows=rows).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == brute_force_groups(docs, 5, 80)[1]
 
 
 def test_one_row_of_each_group_stays(spark, odd):
