@@ -223,7 +223,8 @@ def _still_apart(candidates: DataFrame, components: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, docs: DataFrame, words: int, similar: Callable) -> DataFrame:
     """Confirmed links (a, b) within the groups of ``members``; the sets are made anew from the texts."""
-    wanted = members.select(F.col("set_id").alias("doc_id")).distinct()
+    # written first: with its size known, Spark can send a small table to the texts rather than shuffle them
+    wanted = written(members.select(F.col("set_id").alias("doc_id")).distinct(), "wanted")
     elements = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, elements array<long>")
                 .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "set_id"))
     grouped = members.join(elements, "set_id").select("group", "set_id", "elements")
