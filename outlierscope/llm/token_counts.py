@@ -149,9 +149,8 @@ def recount_tokens(docs: DataFrame, counted: DataFrame, edits: DataFrame, vocabu
                         e["inserted"].alias("inserted"))
 
     shared = shared_vocabulary(docs.sparkSession, vocabulary)
-    trees = counted.dropDuplicates(["doc_id", "version"])
-    # trees and edits first, so that texts are shuffled once
-    changed = trees.join(each, "doc_id")
+    # trees and edits first, so that texts are shuffled once; as they come out by both keys, the last join moves texts only
+    changed = counted.join(each, "doc_id").dropDuplicates(["doc_id", "version"])
     joined = _with_version(docs).join(changed, ["doc_id", "version"]).withColumn("length", length)
     return (joined.select("doc_id", "text", "ends", "tree", F.transform("edits", inside).alias("edits"))
             .mapInArrow(_recount(shared), "doc_id long, n_before long, n_tokens long, chars_encoded long"))
