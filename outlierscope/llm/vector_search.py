@@ -4,8 +4,9 @@ Centroids are fitted on a bounded sample and kept in memory with a graph of
 near centroids, which finds a vector's closest ones by walking from neighbour
 to neighbour. Every vector is stored in the list of its nearest centroid and,
 near a boundary, in a few others. Long lists are stored in parts, so that no
-task gets one whole. A query reads the lists whose centroids are not much
-farther than the nearest, and exact distances decide.
+task gets one whole. A query reads the nearest lists until they hold enough
+vectors, then those whose centroids are not much farther, and exact distances
+decide.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ PART_ROWS = 4000
 LINKS = 16  # neighbours of a centroid in the graph
 BEAM = 48  # centroids kept while walking it
 COPIES, COPY_RATIO = 4, 1.08  # lists that hold a boundary vector, and how much farther they may be
-PROBES, PROBE_RATIO = 40, 1.35  # lists that a query reads at most, and how much farther they may be
+# lists that a query reads once it has enough vectors: at most PROBES or lists**PROBE_POWER, and how much farther they may
+# be; vectors without any clusters need this many of 1,000 lists for a recall of about 0.95
+PROBES, PROBE_POWER, PROBE_RATIO = 40, 0.7, 1.6
 
 
 def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -96,25 +99,48 @@ def _vectors(batch: pa.RecordBatch, column: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(batch.num_rows, -1)
 
 
-def _assign(index, most: int, ratio: float):
-    """Rows (vec_id, vector) to (list, vec_id, vector), once for each chosen list."""
+def _repeated(ids: np.ndarray) -> np.ndarray:
+    """Whether the same id stands earlier in the row."""
+    order = np.argsort(ids, 1, kind="stable")
+    rows = np.arange(len(ids))[:, None]
+    again = np.zeros(ids.shape, bool)
+    again[rows, order[:, 1:]] = ids[rows, order[:, 1:]] == ids[rows, order[:, :-1]]
+    return again
+
+
+def _lists_to_store(vectors: np.ndarray, centres: np.ndarray, graph: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, list and place among the nearest of every list that is to hold a vector."""
+    ids, distance = walk(vectors, centres, graph)
+    chosen = distance <= COPY_RATIO * distance[:, :1]
+    chosen[:, COPIES:] = False
+    row, place = np.nonzero(chosen & ~_repeated(ids))  # a centroid met twice in one step is listed once
+    return row, ids[row, place], place
+
+
+def lists_to_read(vectors: np.ndarray, centres: np.ndarray, held: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, list and place of every list that a query is to read; ``held`` is the number of vectors that each list has for itself."""
+    distance = np.sqrt(_squared(vectors, centres))
+    ids = np.argsort(distance, 1, kind="stable")
+    distance = np.take_along_axis(distance, ids, 1)
+    # one more than k, as the query's own vector may be among them
+    enough = (np.cumsum(held[ids], 1) >= min(k + 1, held.sum())).argmax(1)[:, None]
+    chosen = distance <= PROBE_RATIO * np.take_along_axis(distance, enough, 1)
+    place = np.arange(len(centres))
+    chosen &= place < max(PROBES, len(centres)**PROBE_POWER)
+    row, place = np.nonzero(chosen | (place <= enough))
+    return row, ids[row, place], place
+
+
+def _assign(shared, choose):
+    """Rows (vec_id, vector) to (list, place, vec_id, vector), once for each list that ``choose`` names."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres, graph = index.value
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                ids, distance = walk(_vectors(batch, 1), centres, graph)
-                chosen = distance <= ratio * distance[:, :1]
-                chosen[:, most:] = False
-                # a centroid met twice in one step is listed once
-                order = np.argsort(ids, 1, kind="stable")
-                rows = np.arange(len(ids))[:, None]
-                again = np.zeros_like(chosen)
-                again[rows, order[:, 1:]] = ids[rows, order[:, 1:]] == ids[rows, order[:, :-1]]
-                row, place = np.nonzero(chosen & ~again)
+                row, chosen, place = choose(_vectors(batch, 1), *shared.value)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row, place].astype(np.int32)), *(c.take(pa.array(row)) for c in batch.columns)],
-                    ["list", "vec_id", "vector"])
+                    [pa.array(chosen.astype(np.int32)), pa.array(place.astype(np.int32)),
+                     *(c.take(pa.array(row)) for c in batch.columns)], ["list", "place", "vec_id", "vector"])
     return assign
 
 
@@ -158,7 +184,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     """
     spark = vectors.sparkSession
     n = vectors.count()
-    schema = "list int, vec_id long, vector array<double>"
+    schema = "list int, place int, vec_id long, vector array<double>"
     share = min(1.0, 1.2 * SAMPLE_ROWS / max(n, 1))
     sample = vectors.sample(share, 11).select("vector").limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks()
     if not len(sample):
@@ -166,8 +192,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     points = np.array(sample.flatten(), np.float64).reshape(len(sample), -1)
     centres = fit_centroids(points, max(1, min(n // LIST_ROWS, MAX_LISTS, len(points) // 8)))
     index = spark.sparkContext.broadcast((centres, link_centroids(centres)))
-    stored = written(vectors.mapInArrow(_assign(index, COPIES, COPY_RATIO), schema), "postings")
-    asked = queries.mapInArrow(_assign(index, PROBES, PROBE_RATIO), schema).withColumnRenamed("vec_id", "query_id")
+    stored = written(vectors.mapInArrow(_assign(index, _lists_to_store), schema), "postings")
+    # each vec_id counts in one list, so that the sum over lists is a number of different ones
+    own = stored.where("place = 0").groupBy("vec_id").agg(F.min("list").alias("list")).groupBy("list").count()
+    held = np.zeros(len(centres), np.int64)
+    for row in own.collect():  # at most MAX_LISTS rows
+        held[row["list"]] = row["count"]
+    sizes = spark.sparkContext.broadcast((centres, held, k))
+    asked = queries.mapInArrow(_assign(sizes, lists_to_read), schema).drop("place").withColumnRenamed("vec_id", "query_id")
+    stored = stored.drop("place")
     parts = (stored.groupBy("list").count()  # at most MAX_LISTS rows
              .select("list", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts")))
     stored = (stored.join(F.broadcast(parts), "list")

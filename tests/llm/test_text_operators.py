@@ -195,6 +195,32 @@ def test_neighbours_against_brute_force(spark):
     assert vector_search.nearest_neighbours(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_isolated_vectors_find_as_many_neighbours_as_others(spark):
+    """Far points and a far group of copies are centroids of their own, whose lists hold too few vectors."""
+    r = np.random.default_rng(11)
+    points = r.normal(0, 1, (3000, 8))
+    points[:6] = 1000 * np.eye(8)[:6]
+    points[6:10] = -1000
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<double>")
+    got = vector_search.nearest_neighbours(table, table.where("vec_id < 12"), 10).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(range(12), 10)
+
+
+def test_recall_with_many_more_lists_than_probes():
+    """Vectors without clusters, which are the hardest."""
+    points = np.random.default_rng(12).normal(0, 1, (40000, 32))
+    centres = vector_search.fit_centroids(points[:10000], 1000, rounds=3)
+    nearest = np.concatenate([vector_search._squared(part, centres).argmin(1) for part in np.array_split(points, 40)])
+    row, lists, _ = vector_search.lists_to_read(points[:100], centres, np.bincount(nearest, minlength=1000), 10)
+    read, stored = np.zeros((100, 1000), bool), np.zeros((40000, 1000), bool)
+    read[row, lists] = True
+    best = np.argsort(vector_search._squared(points[:100], points), 1)[:, 1:11]
+    wanted = np.unique(best)
+    row, lists, _ = vector_search._lists_to_store(points[wanted], centres, vector_search.link_centroids(centres))
+    stored[wanted[row], lists] = True
+    assert (read[:, None] & stored[best]).any(2).mean() >= 0.93 and read.mean() < 0.15
+
+
 def test_token_files_round_trip(spark, odd, library):
     folder = fresh_dir(spark, "test-tokens")
     token_files.write_token_files(odd, folder, shard_ids=20000)
