@@ -3,9 +3,11 @@
 A page is cut into blocks of text, each with the path of elements from the root
 to it. Text length and punctuation are summed per path, smoothed with the
 blocks around it, and fused into one score: prose scores high, menus and
-captions low. The text is then everything in the smallest container that holds
-most of the score, so short headings and lists inside an article stay. Parts
-that are never content by their tag or name are left out from the start.
+captions low. Blocks whose path scores at least the standard deviation are
+selected. The text is then everything in the article, or else the smallest
+container, that holds them, so short headings and lists between them stay.
+Parts that are never content by their tag or name are left out from the start,
+but for named ones that hold most of the page's prose.
 """
 
 from __future__ import annotations
@@ -15,15 +17,16 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HOLDS = 0.6  # of the score, for a container to be entered
+HOLDS = 0.6  # of the selected score, for an article to be the page's only one
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
                    r"|<[!?/][^>]*+>|<(/?)([a-zA-Z][\w:-]*+)([^>]*+)>", re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -32,9 +35,10 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 NEVER = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "template", "svg", "object",
          "audio", "video", "canvas", "fieldset", *RAW}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "center", "table", "tbody", "tr", "td", "header"}
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 ENDED_BY_BLOCK = {"p"}
 ENDED_BY_SAME = {"li", "dt", "dd", "tr", "td", "th", "option"}
-# words in class, id and role that name parts around an article
+# class, id and role names of parts around an article
 AROUND = {"nav", "navbar", "navigation", "menu", "header", "masthead", "footer", "sidebar", "aside", "ad", "ads",
           "advert", "adverts", "advertisement", "promo", "promotion", "sponsor", "sponsored", "banner", "cookie",
           "cookies", "consent", "gdpr", "notice", "popup", "modal", "overlay", "newsletter", "subscribe", "subscription",
@@ -42,15 +46,31 @@ AROUND = {"nav", "navbar", "navigation", "menu", "header", "masthead", "footer",
           "disqus", "respond", "breadcrumb", "breadcrumbs", "pagination", "pager", "widget", "toolbar", "login", "search"}
 
 
-def _is_around(tag: str, attributes: str, path: list) -> bool:
-    if tag in NEVER:
-        return True
-    if tag == "header" and not any(p[0] in ("article", "main") for p in path):
-        return True
+def _is_around(tag: str, path: list) -> bool:
+    return tag in NEVER or tag == "header" and not any(p[0] in ("article", "main") for p in path)
+
+
+def _is_named_around(tag: str, attributes: str) -> bool:
     if tag in ("html", "body") or "=" not in attributes:
         return False
-    words = re.findall(r"[a-z]+", " ".join(NAMES.findall(attributes)).lower())
-    return not AROUND.isdisjoint(words)
+    return any(not AROUND.isdisjoint(value.strip("\"'").lower().split()) for value in NAMES.findall(attributes))
+
+
+def _without_named(found: list, named: set[int]) -> list:
+    """The blocks outside the ``named`` elements, save those elements that hold most of the prose.
+
+    An element beside the page's article is around it, however long.
+    """
+    prose, inside = 0, defaultdict(int)
+    for numbers, _, line in found:
+        size = len(line) if any(mark in line for mark in ".!?") else 0
+        prose += size
+        for n in named.intersection(numbers):
+            inside[n] += size
+    articles = [numbers for numbers, tags, _ in found if "article" in tags]
+    within = named.intersection(set().union(*articles)) if articles else named
+    left_out = {n for n in named if 2 * inside[n] <= prose or n not in within}
+    return [block for block in found if left_out.isdisjoint(block[0])]
 
 
 def blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
@@ -60,6 +80,7 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
     skipped = None  # depth of the element that is being left out
     text: list[str] = []
     place, element = 0, 0
+    named: set[int] = set()
 
     def close() -> None:
         line = " ".join(html.unescape("".join(text)).split())
@@ -75,7 +96,9 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
         if not tag:
             continue
         ends, attributes = token[1] or token[4], token[3] or token[6] or ""
-        if tag in INLINE and (ends or tag in VOID or not _is_around(tag, attributes, path)):
+        # inline elements are followed only if they are named parts, or inside one of the same tag
+        if tag in INLINE and (tag in VOID or not any(p[0] == tag for p in path)
+                              and (ends or not _is_named_around(tag, attributes))):
             if tag in ("br", "wbr", "img"):
                 text.append(" ")
             continue
@@ -99,14 +122,16 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, place)
             place = end.end() if end else len(page)
             continue
-        if skipped is None and _is_around(tag, attributes, path):
+        if skipped is None and _is_around(tag, path):
             skipped = len(path)
         element += 1
+        if _is_named_around(tag, attributes):
+            named.add(element)
         path.append((tag, element))
     if skipped is None:
         text.append(page[place:])
         close()
-    return found
+    return _without_named(found, named) if named else found
 
 
 def main_text(page: str | None) -> str:
@@ -121,25 +146,50 @@ def main_text(page: str | None) -> str:
         count[path] += 1
     ratio = [length[p] / count[p] * (1 + marks[p] / count[p]) for _, p, _ in found]
     smooth = [sum(ratio[max(0, i - 1):i + 2]) / len(ratio[max(0, i - 1):i + 2]) for i in range(len(ratio))]
-    score = [r**0.5 * s**0.5 * len(line)**0.5 for r, s, (_, _, line) in zip(ratio, smooth, found)]
-    kept = range(len(found))
-    depth = 0
-    while True:
-        inside = defaultdict(float)
-        for i in kept:
-            numbers, tags, _ = found[i]
-            if len(tags) > depth and tags[depth] in CONTAINERS:
-                inside[numbers[depth]] += score[i]
-        best = max(inside, key=inside.get, default=None)
-        if best is None or inside[best] < HOLDS * sum(score[i] for i in kept):
+    fused = defaultdict(float)
+    for r, s, (_, path, _) in zip(ratio, smooth, found):
+        fused[path] += (r * s)**0.5 / count[path]
+    score = [fused[path] for _, path, _ in found]
+    threshold = np.std(score)
+    chosen = [i for i, own in enumerate(score) if own >= threshold]
+    kept, depth = list(range(len(found))), 0
+    while not (depth and found[chosen[0]][1][depth - 1] == "article"):
+        best = _inner_container(found, score, kept, chosen, depth)
+        if best is None:
+            # containers without a selected block, before the first or after the last one, are around the text
+            held = {found[i][0][depth] for i in chosen if len(found[i][0]) > depth}
+            kept = [i for i in kept if chosen[0] <= i <= chosen[-1] or len(found[i][0]) <= depth
+                    or found[i][0][depth] in held or found[i][1][depth] not in CONTAINERS
+                    or not set(HEADINGS).isdisjoint(found[i][1])]
             break
-        within = [i for i in kept if len(found[i][0]) > depth and found[i][0][depth] == best]
-        if any("h1" in found[i][1] for i in set(kept) - set(within)) and not any("h1" in found[i][1] for i in within):
-            break  # the article's heading stands beside this container
-        kept, depth = within, depth + 1
+        kept, chosen = ([i for i in own if found[i][0][depth:depth + 1] == (best,)] for own in (kept, chosen))
+        depth += 1
     return "\n".join(found[i][2] for i in kept)
 
 
+def _inner_container(found: list, score: list[float], kept: list[int], chosen: list[int], depth: int) -> int | None:
+    """The element at ``depth`` that has the whole text of the ``kept`` blocks, if one has."""
+    inside = defaultdict(float)
+    for i in chosen:
+        numbers, tags, line = found[i]
+        if len(tags) > depth and tags[depth] in CONTAINERS:
+            inside[numbers[depth]] += score[i] * len(line)
+    best = max(inside, key=inside.get, default=None)
+    if best is None:
+        return None
+    within = [i for i in kept if found[i][0][depth:depth + 1] == (best,)]
+    beside = [i for i in chosen if found[i][0][depth:depth + 1] != (best,)]
+    if beside:  # prose outside the page's only article is about it, not of it
+        articles = {i for i in chosen if "article" in found[i][1]}
+        total = sum(score[i] * len(found[i][2]) for i in chosen)
+        if not articles or not articles.isdisjoint(beside) or inside[best] < HOLDS * total:
+            return None
+    # a heading beside this container is the text's own, unless one as high is inside
+    highest = min((HEADINGS.index(t) for i in within for t in found[i][1] if t in HEADINGS), default=len(HEADINGS))
+    before = (t for i in kept if i < within[0] for t in found[i][1][depth:] if t in HEADINGS)
+    return None if any(HEADINGS.index(t) < highest for t in before) else best
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [main_text(p.as_py()) for p in batch.column(2)]

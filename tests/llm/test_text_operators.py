@@ -164,6 +164,22 @@ def test_main_text_of_a_page():
         "", "", "", "plain", "<a <b", "", "a < b"]
 
 
+def test_all_sections_of_an_article_stay():
+    long, short = "<p>" + "A long sentence, with commas, that goes on. " * 20, "<p>" + "A shorter one, here. " * 4
+    whole = html_text.main_text("".join(["<p>Title", long, short])).splitlines()
+    menu = "<div><a href=/>Home</a></div>"
+    for page in (f"<article><h2>Title</h2><section>{long}</section><section>{short}</section></article>",
+                 f"<article><section><h1>Title</h1>{long}</section><section>{short}</section></article>",
+                 f"<main class='has-sidebar'><h1>Title</h1>{long}{short}</main>",
+                 f"<article class='comments-open'><h1>Title</h1>{long}{short}</article>",
+                 f"<div class='content sidebar'><h1>Title</h1>{long}{short}</div>",
+                 f"<div><h2>Title</h2><div>{long}</div><div>{short}</div></div>"):
+        assert html_text.main_text(f"<body>{menu}{page}{menu}</body>").splitlines() == whole, page
+    advert = "<div class=ad>Buy this, it is long. And good.</div>"
+    assert html_text.main_text(f"{advert}<article><h1>Title</h1></article>") == "Title"
+    assert html_text.main_text("<p>Before <span class=share>Share <span>it</span> now</span> after.") == "Before\nafter."
+
+
 def test_extracted_rows(spark):
     pages = spark.createDataFrame([(1, None, None, 5), (2, "u", "<p>é", 6)], "page_id long, url string, html string, text int")
     assert [tuple(r) for r in by_id(html_text.extract_text(pages).collect())] == [(1, None, "", 0), (2, "u", "é", 1)]
