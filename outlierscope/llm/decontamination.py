@@ -10,7 +10,7 @@ its own. Everything is DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outlierscope.llm.frames import documents, id_and_text, written
@@ -25,7 +25,7 @@ UNITS = ("kg", "g", "mg", "lb", "lbs", "oz", "km", "m", "cm", "mm", "mi", "ft",
          "hours", "minutes", "seconds", "days", "weeks", "months", "years", "meters", "metres", "miles", "feet",
          "inches", "pounds", "grams", "liters", "litres", "dollars", "euros", "cents", "percent", "mph", "usd", "eur")
 NAME = r"\p{Lu}(?<=\p{Ll} .)\p{L}*"  # a capitalised word after a lower-case one
-UNIT = rf"(?<=\d) ?(?:{'|'.join(UNITS)})\b"  # a unit after a number
+UNIT = rf"(?<=\d) ?({'|'.join(UNITS)})\b"  # a unit after a number
 BETWEEN = r"[\s.,;:!?()\[\]{}<>\"'|/*=_-]+"
 DIGITS = tuple("0123456789")
 
@@ -33,7 +33,7 @@ DIGITS = tuple("0123456789")
 def _words(text: str) -> Column:
     """The lower-case words of a text; names lead with @ and units with &."""
     marked = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), NAME, "@$0"))
-    return F.array_remove(F.split(F.regexp_replace(marked, UNIT, " &$0"), BETWEEN), "")
+    return F.array_remove(F.split(F.regexp_replace(marked, UNIT, " &$1"), BETWEEN), "")
 
 
 def _template_hash(word: Column) -> Column:
@@ -54,10 +54,11 @@ def _windows(words: str, size: int) -> Column:
 
 
 def _placed_windows(rows: DataFrame, key: str, size: int, name: str) -> DataFrame:
-    """``key``, ``hash`` and, as ``name``, the words of every window."""
+    """``key``, ``hash`` and, as ``name``_words and ``name``_place, the words of every window and where it starts."""
     return (rows.withColumn("words", _words("text"))
             .select(key, "words", F.posexplode(_windows("words", size)).alias("place", "hash"))
-            .select(key, "hash", F.slice("words", F.col("place") + 1, size).alias(name)))
+            .select(key, "hash", F.slice("words", F.col("place") + 1, size).alias(f"{name}_words"),
+                    F.col("place").alias(f"{name}_place")))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE,
@@ -66,7 +67,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, co
 
     ``coverage`` is the share of the item's distinct template windows found in
     the document; ``consistency`` the share of its placeholder values that the
-    document replaces by one value throughout (1 for an item without any).
+    document replaces by one value throughout an occurrence of the item (1 for
+    an item without any). Several occurrences may each have their own values.
     Items of fewer than ``window`` words are too short to tell from ordinary
     prose and match nothing, as do null and empty texts. Rows that repeat a
     doc_id count as one document, and equal items are each reported. Other
@@ -74,7 +76,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, co
     """
     docs = id_and_text(docs)
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("item_id is not null").distinct()
-    item_windows = written(_placed_windows(items, "item_id", window, "item_words"), "item-windows")
+    item_windows = written(_placed_windows(items, "item_id", window, "item"), "item-windows")
     keys = item_windows.select("hash", "item_id").distinct()
     small = keys.count() <= BROADCAST_WINDOWS
     sized = (lambda df: F.broadcast(df)) if small else (lambda df: df)
@@ -88,16 +90,36 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, co
 
     # the values in the placeholders, in the candidates alone
     held = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    doc_values = _placed_windows(held, "doc_id", window, "doc_words")
-    pairs = (doc_values.join(candidates, "doc_id").join(item_windows, ["item_id", "hash"])
-             .select("doc_id", "item_id", F.explode(F.arrays_zip("item_words", "doc_words")).alias("v"))
-             .select("doc_id", "item_id", F.col("v.item_words").alias("value"), F.col("v.doc_words").alias("other")))
-    # a value counts as replaced by one other where that one makes up most of its windows
-    votes = pairs.groupBy("doc_id", "item_id", "value", "other").count()
-    values = votes.groupBy("doc_id", "item_id", "value").agg((F.max("count") / F.sum("count")).alias("most"))
-    fits = values.groupBy("doc_id", "item_id").agg(F.avg((F.col("most") > 0.5).cast("double")).alias("consistency"))
-    return (candidates.join(fits, ["doc_id", "item_id"]).where(F.col("consistency") >= consistency)
-            .select("doc_id", "item_id", "coverage", "consistency"))
+    doc_values = _placed_windows(held, "doc_id", window, "doc")
+    fits = _consistency(doc_values.join(candidates.select("doc_id", "item_id"), "doc_id").join(item_windows, ["item_id", "hash"]))
+    return (candidates.join(fits, ["doc_id", "item_id"], "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
+            .where(F.col("consistency") >= consistency).select("doc_id", "item_id", "coverage", "consistency"))
+
+
+def _consistency(matches: DataFrame) -> DataFrame:
+    """``doc_id, item_id, consistency`` from all equal windows of a document and an item, where the item's have placeholders."""
+    pair = ["doc_id", "item_id"]
+    # an item that repeats a phrase matches in several places: the one in line with most other windows counts
+    shift = F.col("doc_place") - F.col("item_place")
+    in_line = F.count("*").over(Window.partitionBy(*pair, "shift"))
+    best = F.row_number().over(Window.partitionBy(*pair, "doc_place").orderBy(F.desc("in_line"), "item_place"))
+    placed = (matches.withColumn("shift", shift).withColumn("in_line", in_line).withColumn("best", best)
+              .where(F.col("best") == 1))
+    # a further occurrence starts where the item's windows start again; words put in between do not start one
+    in_order = Window.partitionBy(*pair).orderBy("doc_place")
+    again = (F.col("item_place") <= F.lag("item_place").over(in_order)).cast("int")
+    words = (placed.withColumn("again", F.coalesce(again, F.lit(0))).withColumn("occurrence", F.sum("again").over(in_order))
+             .select(*pair, "occurrence", "item_place", F.posexplode(F.arrays_zip("item_words", "doc_words")).alias("i", "v"))
+             .select(*pair, "occurrence", (F.col("item_place") + F.col("i")).alias("place"),
+                     F.col("v.item_words").alias("value"), F.col("v.doc_words").alias("other"))
+             .where(F.substring("value", 1, 1).isin("@", "&", *DIGITS)).distinct())
+    # a value counts as replaced by one other where that one stands in most of its places
+    votes = words.groupBy(*pair, "occurrence", "value", "other").count()
+    most = votes.groupBy(*pair, "occurrence", "value").agg((F.max("count") / F.sum("count")).alias("most"))
+    each = most.groupBy(*pair, "occurrence").agg(F.avg((F.col("most") > 0.5).cast("double")).alias("share"),
+                                                 F.count("*").alias("values"))
+    # the occurrence with the most values speaks for the document, as a fragment has few to disagree on
+    return each.groupBy(*pair).agg(F.max(F.struct("values", "share"))["share"].alias("consistency"))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

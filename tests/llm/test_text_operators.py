@@ -353,3 +353,17 @@ def test_benchmark_items_are_found_with_other_values(spark, odd):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(1, 1), (1, 4), (2, 1), (2, 4)}
     assert decontamination.contaminated(odd, items).count() == 0
     assert decontamination.without_contaminated(odd, items.limit(0)).count() == len(ODD)
+
+
+def test_values_must_fit_within_each_occurrence(spark):
+    """The questions are invented."""
+    apples = "Anna has 12 apples and gives 5 kg of them to Ben so how many apples are left when 12 apples rot?"
+    weights = "add 12 kg to 15 lb then take 3 oz from 7 mg and say what is left"
+    other = weights.replace("12", "21").replace("15", "51").replace("3", "33").replace("7", "77")
+    items = spark.createDataFrame([(1, apples), (2, weights), (3, "plain words without any value in them at all")],
+                                  "item_id long, text string")
+    docs = [(1, apples.replace("when 12", "when 9")), (2, f"{weights}. {other}"), (3, apples.replace("12", "9")),
+            (4, apples.replace("left when 12", "just left when 9")), (5, "Here: plain words without any value in them at all"),
+            (6, weights.replace("kg", "g"))]
+    got = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items, coverage=0.6)
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(2, 2), (3, 1), (5, 3), (6, 2)}
