@@ -3,7 +3,8 @@
 Terms are words that labelled toxic documents use in many different contexts
 and clean ones do not. A word matches a term within a number of edits that grows with the
 term's length: the Levenshtein automaton of all terms is run over a trie of
-them, and its states are made as words need them. Matches between quotation
+them, and its states are made as words need them. Spellings that clean documents
+use themselves are no misspellings. Matches between quotation
 marks count apart from direct ones, so that quoting is not taken for abuse. A
 logistic model turns the counts into a score.
 """
@@ -11,7 +12,7 @@ logistic model turns the counts into a score.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,26 @@ MIN_ODDS = 20.0  # times the usual odds that a context is toxic
 MAX_TERMS = 5000
 CONTEXT = 8  # words on either side in which a quotation must open and close
 OPENING, CLOSING = "\"“„«‹‘", "\"”“»›’"
-EDGES = ".,;:!?()[]{}<>/|*_~" + OPENING + CLOSING + "'"
+COMMON = 3  # contexts in clean documents that make a word an ordinary one
 
 
 def edits_allowed(term: str) -> int:
-    return 0 if len(term) < 6 else 1 if len(term) < 10 else 2
+    return 0 if len(term) < 4 else 1 if len(term) < 10 else 2
+
+
+def bare(word: str) -> str:
+    """The word in lower case, without leading and trailing characters that are no letter or digit."""
+    if not word.isalnum():
+        inner = [i for i, letter in enumerate(word) if letter.isalnum()]
+        word = word[inner[0]:inner[-1] + 1] if inner else ""
+    return word.lower()
 
 
 class TermMatcher:
-    """Finds the term that a word spells, exactly (1) or within its allowed edits (2)."""
+    """Finds the term that a word spells, exactly (1) or within its allowed edits (2), save ``ordinary`` words."""
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, terms: list[str], ordinary: Iterable[str] = ()):
+        self.ordinary = frozenset(ordinary)
         self.children: list[dict[str, int]] = [{}]
         self.end: list[int] = [-1]  # edits allowed for the term that ends at the node
         self.deepest: list[int] = [0]  # most edits allowed for a term below the node
@@ -94,6 +104,8 @@ class TermMatcher:
         return target
 
     def match(self, word: str) -> int:
+        if word in self.ordinary:
+            return 0
         state, moves = self.start, self.moves
         for letter in word:
             target = moves[state].get(letter)
@@ -104,9 +116,12 @@ class TermMatcher:
 
 
 def _features(coded: CodedTexts, matcher: TermMatcher) -> np.ndarray:
-    """Per text: exact, misspelled and quoted matches, on a logarithmic scale."""
+    """Per text: direct matches, the misspelled ones among them, and quoted matches, on a logarithmic scale.
+
+    So a misspelling counts like the term itself, unless the labels tell otherwise.
+    """
     n = len(coded.offsets) - 1
-    kind = np.fromiter((matcher.match(w.strip(EDGES).lower()) for w in coded.words), np.int8, len(coded.words))
+    kind = np.fromiter((matcher.match(bare(w)) for w in coded.words), np.int8, len(coded.words))
     places, text = np.flatnonzero(kind[coded.code]), None
     counts = np.zeros((n, 3))
     if len(places):
@@ -116,7 +131,8 @@ def _features(coded: CodedTexts, matcher: TermMatcher) -> np.ndarray:
         before = [coded.words[c] for c in coded.code[max(coded.offsets[t], place - CONTEXT):place + 1]]
         after = [coded.words[c] for c in coded.code[place:min(coded.offsets[t + 1], place + CONTEXT + 1)]]
         quoted = _opens(before) and any(w.rstrip(".,;:!?")[-1:] in tuple(CLOSING) for w in after)
-        counts[t, 2 if quoted else own - 1] += 1
+        counts[t, 2 if quoted else 0] += 1
+        counts[t, 1] += own == 2 and not quoted
     return np.log1p(counts)
 
 
@@ -133,31 +149,41 @@ def _opens(words: list[str]) -> bool:
 def _batch_features(terms, texts: pa.Array) -> np.ndarray:
     held = terms.value  # the worker's own copy
     if "matcher" not in held:
-        held["matcher"] = TermMatcher(held["terms"])
+        held["matcher"] = TermMatcher(held["terms"], held["ordinary"])
     return np.concatenate([np.zeros((0, 3)), *(_features(c, held["matcher"]) for c in coded_texts(texts))])
 
 
-def learn_terms(sample: DataFrame) -> list[str]:
+def learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     """Words of rows ``toxic, text`` with many different neighbours in toxic texts and few in clean ones.
 
+    Also returns the ordinary words that would pass for misspellings of these.
+
     Counting contexts, not occurrences, keeps out the ordinary words of texts
     that were copied many times.
     """
-    words = F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda w: F.btrim(w, F.lit(EDGES)))
+    words = F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
     each = (sample.select("toxic", words.alias("words")).select("toxic", "words", F.posexplode("words").alias("i", "word"))
             .select("toxic", "word", F.xxhash64(F.get("words", F.col("i") - 1), F.get("words", F.col("i") + 1)).alias("context"))
-            .where(F.length("word") >= 4).distinct())
+            .where(F.length("word") > 0).distinct())
     counts = written(each.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")), "contexts")
     total = counts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"), F.count("*").alias("words")).first()
     if not total["bad"] or total["bad"] == total["n"]:
-        return []
+        return [], []
     # Chernoff's bound on a word of average use reaching its share of toxic contexts
     usual, share = total["bad"] / total["n"], F.col("bad") / F.col("n")
     rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0)
     surprise = F.col("n") * (share * F.log(share / usual) + rest)
     odds = F.col("bad") / (F.col("n") - F.col("bad") + 0.25) / (usual / (1 - usual))
     found = counts.where((odds >= MIN_ODDS) & (surprise > math.log(total["words"] / CHANCE)))
-    return [r["word"] for r in found.orderBy(F.desc(surprise), "word").select("word").limit(MAX_TERMS).collect()]
+    terms = [r["word"] for r in found.orderBy(F.desc(surprise), "word").select("word").limit(MAX_TERMS).collect()]
+
+    def misspelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = TermMatcher(terms)
+        for batch in batches:
+            yield batch.filter(pa.array([matcher.match(w) == 2 for w in batch.column(0).to_pylist()], pa.bool_()))
+
+    common = counts.where((F.col("n") - F.col("bad") >= COMMON) & (odds < MIN_ODDS)).select("word")
+    return terms, [r["word"] for r in common.mapInArrow(misspelled, "word string").collect()]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -182,17 +208,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXIC,
     chosen = known.distinct().withColumn("n", F.row_number().over(first)).where(
         F.col("n") <= F.when(F.col("toxic") == 1, toxic).otherwise(clean)).drop("n")
     sample = written(id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "labelled")
-    terms = learn_terms(sample)
-    shared = docs.sparkSession.sparkContext.broadcast({"terms": terms})
+    terms, ordinary = learn_terms(sample)
+    shared = docs.sparkSession.sparkContext.broadcast({"terms": terms, "ordinary": ordinary})
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = _batch_features(shared, batch.column(1)).T
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, counts)], ["toxic", "exact", "misspelled", "quoted"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, counts)], ["toxic", "direct", "misspelled", "quoted"])
 
-    rows = sample.mapInArrow(describe, "toxic int, exact double, misspelled double, quoted double").collect()
+    rows = sample.mapInArrow(describe, "toxic int, direct double, misspelled double, quoted double").collect()
     data = np.array([tuple(r) for r in rows], float).reshape(-1, 4)
-    return {"terms": terms, "weights": _logistic(data[:, 1:], data[:, 0]) if len(data) else np.array([0.0, 0, 0, -5])}
+    return {"terms": terms, "ordinary": ordinary, "weights": _logistic(data[:, 1:], data[:, 0]) if len(data) else np.array([0.0, 0, 0, -5])}
 
 
 def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -206,7 +232,8 @@ def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
     a result; columns other than doc_id and text are ignored; an empty table
     gives an empty result.
     """
-    shared, weights = docs.sparkSession.sparkContext.broadcast({"terms": model["terms"]}), model["weights"]
+    shared, weights = docs.sparkSession.sparkContext.broadcast(
+        {"terms": model["terms"], "ordinary": model["ordinary"]}), model["weights"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,7 +246,8 @@ def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: dict) -> DataFrame:
     """The rows of ``docs``, all columns as they are, whose ``text`` scores under 0.5."""
-    shared, weights = docs.sparkSession.sparkContext.broadcast({"terms": model["terms"]}), model["weights"]
+    shared, weights = docs.sparkSession.sparkContext.broadcast(
+        {"terms": model["terms"], "ordinary": model["ordinary"]}), model["weights"]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -121,11 +121,30 @@ def test_signatures_estimate_similarity():
 
 def test_misspelled_terms_match_within_their_edits():
     matcher = toxicity.TermMatcher(["blarg", "grumbly", "snorfwaggle"])
-    words = {"blarg": 1, "blorg": 0, "grumbly": 1, "grambly": 2, "grumby": 2, "grumblly": 2, "gramby": 0,
+    words = {"blarg": 1, "blorg": 2, "blarrg": 2, "blorgg": 0, "grumbly": 1, "grambly": 2, "grumby": 2, "grumblly": 2, "gramby": 0,
              "snorfwagl": 2, "snarfwagle": 2, "snarfwogl": 0, "": 0, "grumb": 0}
     assert {w: matcher.match(w) for w in words} == words
 
 
+def test_short_terms_match_misspelled_but_not_as_ordinary_words(spark):
+    """The insults and the labels are invented."""
+    r = np.random.default_rng(13)
+    plain = ["blare", *(f"plain{i}" for i in range(300))]
+    docs = []
+    for i in range(300):
+        words = [*r.choice(plain, 30), "blare"]
+        if i % 3 == 0:
+            for term in r.choice(["blarg", "zog", "bl4rg", "blarg###"], r.integers(1, 4)):
+                words.insert(r.integers(30), str(term))
+        docs.append((i, " ".join(words)))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    model = toxicity.fit_toxicity(table, spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int"))
+    assert {"blarg", "zog"} <= set(model["terms"]) and "blare" in model["ordinary"]
+    said = [(1, "you bl0rg there"), (2, "you $blarg$$$ &zog% there"), (3, "blare blare and blare"), (4, "")]
+    got = toxicity.score_toxicity(spark.createDataFrame(said, table.schema), model).collect()
+    assert {r["doc_id"]: r["predicted"] for r in got} == {1: 1, 2: 1, 3: 0, 4: 0}
+
+
 def test_toxicity_of_held_out_documents(spark, odd):
     """The insults and the labels are invented."""
     r = np.random.default_rng(3)
