@@ -69,19 +69,21 @@ def solve_packing(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[Co
                 spare[n] = 0
         if times:
             used.append((pattern, times))
-    # best fit, longest first, into single sequences with room
-    rooms: dict[int, list[Counter]] = {}
-    whole = []
+    # best fit, longest first; of a pattern used many times, only as many sequences change as there are pieces
+    rooms: dict[int, list[tuple[Counter, int]]] = {}
     for pattern, times in used:
-        room = capacity - sum(n * k for n, k in pattern.items())
-        rooms.setdefault(room, []).append(pattern) if times == 1 and room else whole.append((pattern, times))
+        rooms.setdefault(capacity - sum(n * k for n, k in pattern.items()), []).append((pattern, times))
     for n in range(capacity, 0, -1):
-        for _ in range(int(left[n])):
+        pieces = int(left[n])
+        while pieces:
             room = min((r for r, held in rooms.items() if r >= n and held), default=capacity)
-            pattern = rooms[room].pop() if rooms.get(room) else Counter()
-            pattern[n] += 1
-            rooms.setdefault(room - n, []).append(pattern)
-    return whole + [(pattern, 1) for held in rooms.values() for pattern in held]
+            pattern, times = rooms[room].pop() if rooms.get(room) else (Counter(), 1)
+            filled = min(times, pieces)
+            if filled < times:
+                rooms[room].append((pattern, times - filled))
+            rooms.setdefault(room - n, []).append((pattern + Counter({n: 1}), filled))
+            pieces -= filled
+    return [own for held in rooms.values() for own in held]
 
 
 def places_of(solution: list[tuple[Counter, int]]) -> dict[int, np.ndarray]:

@@ -362,6 +362,18 @@ def test_packing_solution_is_near_its_bound():
     assert sum(times for _, times in solution) <= 1.005 * lengths.sum() / 1024
 
 
+def test_packing_fills_the_room_beside_a_very_common_length():
+    counts = np.zeros(1025, np.int64)
+    counts[101:401], counts[600] = 16, 2400
+    solution = packing.solve_packing(counts)
+    placed = Counter()
+    for pattern, times in solution:
+        assert sum(n * k for n, k in pattern.items()) <= 1024
+        placed.update({n: k * times for n, k in pattern.items()})
+    assert placed == Counter({n: int(c) for n, c in enumerate(counts) if c})
+    assert sum(times for _, times in solution) <= 1.05 * (counts * np.arange(1025)).sum() / 1024
+
+
 def test_benchmark_items_are_found_with_other_values(spark, odd):
     """The questions are invented."""
     item = "Anna has 12 apples and gives 5 kg of them to Ben so how many apples are left when 12 apples rot?"
