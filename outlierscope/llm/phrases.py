@@ -33,11 +33,11 @@ from pyspark.sql import functions as F
 
 from outlierscope.llm.frames import documents, written
 
-GROUP_SUFFIXES = 1_000_000  # a group's subtree is built in memory
+GROUP_SUFFIXES = 300_000  # a group's subtree is built in memory
 MAX_BINS = 1 << 22
 MAX_FILTER_BITS = 1 << 28  # 32 MB
 BITMAP_BITS = 32768  # of one value of bitmap_construct_agg
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # A word on the right or left of more phrases than this share allows is looked up by broadcast.
 COMMON_WORDS = 10_000
 
@@ -204,7 +204,7 @@ def _subtree_totals(depth: int, min_count: int):
         length = pc.list_value_length(split).to_numpy()
         lang = suffixes["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
         coded = split.flatten().dictionary_encode()
-        code = np.full((len(length), depth), -1)
+        code = np.full((len(length), depth), -1, np.int32)
         code[np.arange(depth) < length[:, None]] = coded.indices.to_numpy()
         order = np.lexsort([*code.T[::-1], lang])
         code, lang, length = code[order], lang[order], length[order]
