@@ -175,40 +175,65 @@ def _suffixes(words: Words, frequent: np.ndarray, depth: int) -> tuple[np.ndarra
     return rows[where], count
 
 
+def _phrases(words: Words, rows: np.ndarray) -> pa.Array:
+    taken = [words.distinct.take(pa.array(c, mask=c < 0)) for c in rows.T]
+    return pc.binary_join_element_wise(*taken, " ", null_handling="skip")
+
+
+def _packed(values: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    """The bytes between each two of ``bounds`` as one value."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), values])
+
+
 def _deal_suffixes(shared, depth: int):
-    """Emit each slice's suffixes with their group and whether their first word was extended."""
+    """Emit each slice's suffixes by group, those of one group packed into one row (two, if first words were extended)."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         division = shared.value
         for batch in batches:
             for lang, words in _slices(batch):
                 checksum = _checksums(lang, words.distinct)
                 rows, count = _suffixes(words, division.is_frequent(checksum), depth)
-                taken = [words.distinct.take(pa.array(c, mask=c < 0)) for c in rows.T]
-                phrase = pc.binary_join_element_wise(*taken, " ", null_handling="skip")
+                if not len(rows):
+                    continue
                 bins = checksum[rows[:, 0]]
                 extended = np.isin(bins, division.extended)
                 if extended.any():
-                    bins[extended] = _checksums(lang, phrase.filter(pa.array(extended)))
+                    bins[extended] = _checksums(lang, _phrases(words, rows[extended]))
+                part = 2 * division.groups[bins % len(division.groups)] + extended
+                order = np.argsort(part)
+                part, phrase = part[order], _phrases(words, rows[order])
+                bounds = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
+                ends = np.frombuffer(phrase.buffers()[1], np.int32, len(phrase) + 1, phrase.offset * 4)
+                part = part[bounds[:-1]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(division.groups[bins % len(division.groups)]), pa.repeat(lang, len(rows)).cast(pa.string()),
-                     phrase, pa.array(count, pa.int64()), pa.array(extended)],
-                    names=["part", "lang", "phrase", "n", "extended"])
+                    [pa.array(part // 2), pa.repeat(lang, len(part)).cast(pa.string()), pa.array(part % 2 == 1),
+                     _packed(phrase.buffers()[2], ends[bounds]), _packed(pa.py_buffer(np.diff(ends).tobytes()), 4 * bounds),
+                     _packed(pa.py_buffer(count[order].astype(np.int64).tobytes()), 8 * bounds)],
+                    names=["part", "lang", "extended", "letters", "lengths", "counts"])
     return deal
 
 
+def _unpacked(column: pa.ChunkedArray, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def _subtree_totals(depth: int, min_count: int):
     """Sort a group's suffixes into its subtree and return the phrases at its nodes with the totals of their leaves."""
-    def totals(suffixes: pa.Table) -> pa.Table:
-        suffixes = suffixes.combine_chunks()
-        split = pc.split_pattern(suffixes["phrase"], " ").combine_chunks()
+    def totals(packed: pa.Table) -> pa.Table:
+        ends = np.append(0, np.cumsum(_unpacked(packed["lengths"], np.int32))).astype(np.int32)
+        letters = pa.py_buffer(b"".join(packed["letters"].to_pylist()))
+        phrase = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), letters)
+        each = pa.array(np.repeat(np.arange(len(packed)), pc.binary_length(packed["lengths"]).to_numpy() // 4))
+        langs = packed["lang"].combine_chunks().dictionary_encode()
+        split = pc.split_pattern(phrase, " ")
         length = pc.list_value_length(split).to_numpy()
-        lang = suffixes["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
+        lang = langs.indices.take(each).to_numpy()
         coded = split.flatten().dictionary_encode()
         code = np.full((len(length), depth), -1, np.int32)
         code[np.arange(depth) < length[:, None]] = coded.indices.to_numpy()
         order = np.lexsort([*code.T[::-1], lang])
         code, lang, length = code[order], lang[order], length[order]
-        n, extended = (suffixes[c].to_numpy()[order] for c in ("n", "extended"))
+        n, extended = _unpacked(packed["counts"], np.int64)[order], packed["extended"].take(each).to_numpy()[order]
         new = np.append(True, lang[1:] != lang[:-1])
         found = []
         for level in range(depth):
@@ -221,9 +246,9 @@ def _subtree_totals(depth: int, min_count: int):
             keep = (code[node, level] >= 0) & ((total >= min_count) | (extended[node] & (level < depth - 1)))
             node, total = node[keep], total[keep]
             words = [coded.dictionary.take(pa.array(code[node, i])) for i in range(level + 1)]
-            found.append(pa.table({"lang": suffixes["lang"].take(pa.array(order[node])),
-                                   "phrase": pc.binary_join_element_wise(*words, " "), "words": pa.array(np.full(len(node), level + 1, np.int32)),
-                                   "n": pa.array(total, pa.int64())}))
+            found.append(pa.table({
+                "lang": langs.dictionary.take(pa.array(lang[node])), "phrase": pc.binary_join_element_wise(*words, " "),
+                "words": pa.array(np.full(len(node), level + 1, np.int32)), "n": pa.array(total, pa.int64())}))
         return pa.concat_tables(found)
     return totals
 
@@ -236,7 +261,8 @@ def phrase_counts(docs: DataFrame, words: DataFrame, max_words: int = 3, min_cou
     """
     division = docs.sparkSession.sparkContext.broadcast(divide_tree(words, min_count, group_suffixes))
     suffixes = docs.select("lang", "text").mapInArrow(
-        _deal_suffixes(division, max_words), "part int, lang string, phrase string, n long, extended boolean")
+        _deal_suffixes(division, max_words),
+        "part int, lang string, extended boolean, letters binary, lengths binary, counts binary")
     nodes = suffixes.groupBy("part").applyInArrow(
         _subtree_totals(max_words, min_count), "lang string, phrase string, words int, n long")
     return nodes.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
