@@ -6,8 +6,8 @@ never built as a whole. Its upper part, the words with their counts, divides it:
 
 * first words are dealt into fine bins, and neighbouring bins are joined into
   groups that stay within a memory budget;
-* a word too frequent for one group is extended: its suffixes are dealt by all
-  their words, and the totals of its inner nodes are added up afterwards;
+* a word too frequent for one group is extended: each phrase that begins with it
+  is dealt by itself, as a subtree of one node;
 * each group's suffixes are sorted into its subtree by one task, independently.
 
 A suffix ends before a word that is itself too rare for any phrase. Workers know
@@ -180,6 +180,18 @@ def _phrases(words: Words, rows: np.ndarray) -> pa.Array:
     return pc.binary_join_element_wise(*taken, " ", null_handling="skip")
 
 
+def _each_phrase(rows: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every phrase of two or more words that suffixes begin with, with the sum of their counts."""
+    found, key = [(rows[:0], count[:0])], rows[:, 0]
+    for length in range(2, rows.shape[1] + 1):
+        long = rows[:, length - 1] >= 0
+        rows, count, key = rows[long], count[long], key[long]
+        _, first, key = np.unique(key * (rows.max(initial=0) + 1) + rows[:, length - 1], return_index=True, return_inverse=True)
+        phrases = np.where(np.arange(rows.shape[1]) < length, rows[first], -1)
+        found.append((phrases, np.bincount(key, count, len(first)).astype(np.int64)))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
 def _packed(values: pa.Buffer, bounds: np.ndarray) -> pa.Array:
     """The bytes between each two of ``bounds`` as one value."""
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), values])
@@ -195,10 +207,12 @@ def _deal_suffixes(shared, depth: int):
                 rows, count = _suffixes(words, division.is_frequent(checksum), depth)
                 if not len(rows):
                     continue
+                extended = np.isin(checksum[rows[:, 0]], division.extended)
+                single = _each_phrase(rows[extended], count[extended])
+                rows, count = np.concatenate([rows[~extended], single[0]]), np.concatenate([count[~extended], single[1]])
+                extended = np.arange(len(rows)) >= len(rows) - len(single[0])
                 bins = checksum[rows[:, 0]]
-                extended = np.isin(bins, division.extended)
-                if extended.any():
-                    bins[extended] = _checksums(lang, _phrases(words, rows[extended]))
+                bins[extended] = _checksums(lang, _phrases(words, single[0]))
                 part = 2 * division.groups[bins % len(division.groups)] + extended
                 order = np.argsort(part)
                 part, phrase = part[order], _phrases(words, rows[order])
@@ -213,43 +227,50 @@ def _deal_suffixes(shared, depth: int):
     return deal
 
 
-def _unpacked(column: pa.ChunkedArray, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _unpacked_suffixes(packed: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The row that each suffix comes from, its phrase and its count."""
+    letters, lengths, counts = (b"".join(packed[c].to_pylist()) for c in ("letters", "lengths", "counts"))
+    ends = np.append(0, np.cumsum(np.frombuffer(lengths, np.int32))).astype(np.int32)
+    phrase = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(letters))
+    each = np.repeat(np.arange(len(packed)), pc.binary_length(packed["lengths"]).to_numpy() // 4)
+    return each, phrase, np.frombuffer(counts, np.int64)
+
+
+def _subtree(packed: pa.Table, depth: int) -> Iterator[pa.Table]:
+    """Sort suffixes into their subtree and give the phrases at its nodes with the totals of their leaves."""
+    each, phrase, count = _unpacked_suffixes(packed)
+    langs = packed["lang"].combine_chunks().dictionary_encode()
+    lang = langs.indices.to_numpy()[each]
+    split = pc.split_pattern(phrase, " ")
+    length = pc.list_value_length(split).to_numpy()
+    coded = split.flatten().dictionary_encode()
+    code = np.full((len(length), depth), -1, np.int32)
+    code[np.arange(depth) < length[:, None]] = coded.indices.to_numpy()
+    order = np.lexsort([*code.T[::-1], lang])
+    code, lang, count = code[order], lang[order], count[order]
+    new = np.append(True, lang[1:] != lang[:-1])
+    for level in range(depth):
+        new[1:] |= code[1:, level] != code[:-1, level]
+        if level:
+            node = np.flatnonzero(new)
+            total = np.add.reduceat(count, node)
+            node, total = node[code[node, level] >= 0], total[code[node, level] >= 0]
+            words = [coded.dictionary.take(pa.array(code[node, i])) for i in range(level + 1)]
+            yield pa.table({"lang": langs.dictionary.take(pa.array(lang[node])), "phrase": pc.binary_join_element_wise(*words, " "), "n": total})
 
 
 def _subtree_totals(depth: int, min_count: int):
-    """Sort a group's suffixes into its subtree and return the phrases at its nodes with the totals of their leaves."""
+    """The frequent phrases of a group: of the subtree of its suffixes, and those dealt by themselves."""
     def totals(packed: pa.Table) -> pa.Table:
-        ends = np.append(0, np.cumsum(_unpacked(packed["lengths"], np.int32))).astype(np.int32)
-        letters = pa.py_buffer(b"".join(packed["letters"].to_pylist()))
-        phrase = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), letters)
-        each = pa.array(np.repeat(np.arange(len(packed)), pc.binary_length(packed["lengths"]).to_numpy() // 4))
-        langs = packed["lang"].combine_chunks().dictionary_encode()
-        split = pc.split_pattern(phrase, " ")
-        length = pc.list_value_length(split).to_numpy()
-        lang = langs.indices.take(each).to_numpy()
-        coded = split.flatten().dictionary_encode()
-        code = np.full((len(length), depth), -1, np.int32)
-        code[np.arange(depth) < length[:, None]] = coded.indices.to_numpy()
-        order = np.lexsort([*code.T[::-1], lang])
-        code, lang, length = code[order], lang[order], length[order]
-        n, extended = _unpacked(packed["counts"], np.int64)[order], packed["extended"].take(each).to_numpy()[order]
-        new = np.append(True, lang[1:] != lang[:-1])
-        found = []
-        for level in range(depth):
-            new[1:] |= code[1:, level] != code[:-1, level]
-            if level == 0:
-                continue
-            node = np.flatnonzero(new)
-            total = np.add.reduceat(n, node)
-            # inner nodes of an extended word have leaves in other groups too
-            keep = (code[node, level] >= 0) & ((total >= min_count) | (extended[node] & (level < depth - 1)))
-            node, total = node[keep], total[keep]
-            words = [coded.dictionary.take(pa.array(code[node, i])) for i in range(level + 1)]
-            found.append(pa.table({
-                "lang": langs.dictionary.take(pa.array(lang[node])), "phrase": pc.binary_join_element_wise(*words, " "),
-                "words": pa.array(np.full(len(node), level + 1, np.int32)), "n": pa.array(total, pa.int64())}))
-        return pa.concat_tables(found)
+        single = packed.filter(packed["extended"])
+        each, phrase, count = _unpacked_suffixes(single)
+        alone = pa.table({"lang": single["lang"].take(pa.array(each)), "phrase": phrase, "n": count})
+        found = [alone.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])]
+        if len(single) < len(packed):
+            found += _subtree(packed.filter(pc.invert(packed["extended"])), depth)
+        frequent = pa.concat_tables(t.filter(pc.greater_equal(t["n"], min_count)) for t in found)
+        words = pc.add(pc.count_substring(frequent["phrase"], " "), pa.scalar(1, pa.int32()))
+        return pa.table({"lang": frequent["lang"], "phrase": frequent["phrase"], "words": words, "n": frequent["n"]})
     return totals
 
 
@@ -263,9 +284,8 @@ def phrase_counts(docs: DataFrame, words: DataFrame, max_words: int = 3, min_cou
     suffixes = docs.select("lang", "text").mapInArrow(
         _deal_suffixes(division, max_words),
         "part int, lang string, extended boolean, letters binary, lengths binary, counts binary")
-    nodes = suffixes.groupBy("part").applyInArrow(
+    return suffixes.groupBy("part").applyInArrow(
         _subtree_totals(max_words, min_count), "lang string, phrase string, words int, n long")
-    return nodes.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def _with_count(rows: DataFrame, part: str, counts: DataFrame, common: DataFrame, out: str) -> DataFrame:
@@ -316,9 +336,17 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover
 
 
 def top_collocations(docs: DataFrame, top: int = 2000, **options) -> DataFrame:
-    """Each language's ``top`` collocations, with their ``rank`` by score, count and phrase."""
+    """Each language's ``top`` collocations, with their ``rank`` by score, count and phrase.
+
+    Phrases are first counted by steps of their score, so that only those down to the step
+    that completes the ``top`` are ranked, and a language with many phrases costs no more than others.
+    """
+    found = written(collocations(docs, **options).withColumn("step", F.floor(8 * F.log2(F.col("score") + 1))), "collocations")
+    above = Window.partitionBy("lang").orderBy(F.desc("step"))
+    steps = found.groupBy("lang", "step").count().withColumn("above", F.sum("count").over(above) - F.col("count"))
+    last = steps.where(F.col("above") < top).groupBy("lang").agg(F.min("step").alias("last"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = collocations(docs, **options).withColumn("rank", F.row_number().over(order))
+    ranked = found.join(F.broadcast(last), "lang").where("step >= last").withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= top).select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
