@@ -126,60 +126,77 @@ def _initial_centers(
         frac = min(1.0, frac * 4.0)
 
 
-_ROUND_SCHEMA = "c int, j int, n long, hi long, lo long"
+_ROUND_SCHEMA = "m int, c int, j int, n long, hi long, lo long"
 
 
-def _round_kernel(centers: list[list[float]], features: str, dim: int):
-    """Per Arrow batch: label rows, then emit per-(cluster, coordinate) partial sums.
+def _round_kernel(models: Sequence[KMeansModel], features: str, dim: int):
+    """Per Arrow batch and model: label rows, then emit per-(cluster, coordinate) partial sums.
 
     ``floor(v·1e9)`` is split into a high and a low part, each summed exactly
-    in int64; only k·d small rows per batch leave the Python worker.
+    in int64; only k·d small rows per batch and model leave the Python worker.
     """
-    table = np.asarray(centers, dtype=np.float64)
-    k = len(table)
+    tables = [np.asarray(model.centers, dtype=np.float64) for model in models]
 
     def kernel(batches):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = features_matrix(batch.column(features), dim)
-            idx, _, valid = nearest_labels(x, table)
-            idx, x = idx[valid], x[valid]
-            fixed = np.floor(x * FIXED_POINT).astype(np.int64)
-            hi = np.zeros((k, dim), dtype=np.int64)
-            lo = np.zeros((k, dim), dtype=np.int64)
-            np.add.at(hi, idx, fixed >> _LOW_BITS)
-            np.add.at(lo, idx, fixed & _LOW_MASK)
-            counts = np.bincount(idx, minlength=k)
-            cs = np.repeat(np.nonzero(counts)[0], dim)
-            js = np.tile(np.arange(dim), len(np.nonzero(counts)[0]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cs, pa.int32()), pa.array(js, pa.int32()),
-                 pa.array(counts[cs], pa.int64()), pa.array(hi[cs, js], pa.int64()),
-                 pa.array(lo[cs, js], pa.int64())],
-                names=["c", "j", "n", "hi", "lo"])
+            rows = features_matrix(batch.column(features), dim)
+            for m, table in enumerate(tables):
+                k = len(table)
+                idx, _, valid = nearest_labels(rows, table)
+                idx, x = idx[valid], rows[valid]
+                fixed = np.floor(x * FIXED_POINT).astype(np.int64)
+                hi = np.zeros((k, dim), dtype=np.int64)
+                lo = np.zeros((k, dim), dtype=np.int64)
+                np.add.at(hi, idx, fixed >> _LOW_BITS)
+                np.add.at(lo, idx, fixed & _LOW_MASK)
+                counts = np.bincount(idx, minlength=k)
+                cs = np.repeat(np.nonzero(counts)[0], dim)
+                js = np.tile(np.arange(dim), len(np.nonzero(counts)[0]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(cs), m), pa.int32()), pa.array(cs, pa.int32()), pa.array(js, pa.int32()),
+                     pa.array(counts[cs], pa.int64()), pa.array(hi[cs, js], pa.int64()),
+                     pa.array(lo[cs, js], pa.int64())],
+                    names=["m", "c", "j", "n", "hi", "lo"])
 
     return kernel
 
 
-def _lloyd_round(points: DataFrame, centers: list[list[float]], features: str) -> list[list[float]]:
-    dim = len(centers[0])
-    partial = points.select(features).mapInArrow(_round_kernel(centers, features, dim), _ROUND_SCHEMA)
-    sums = partial.groupBy("c", "j").agg(
+def lloyd_round(points: DataFrame, models: Sequence[KMeansModel], features: str = "features"
+                ) -> list[tuple[KMeansModel, dict[int, int]]]:
+    """One round for each of several models in a single pass over ``points``.
+
+    Returns each model with its centres moved, and the rows nearest to each centre before the move.
+    """
+    dim = models[0].dim
+    partial = points.select(features).mapInArrow(_round_kernel(models, features, dim), _ROUND_SCHEMA)
+    sums = partial.groupBy("m", "c", "j").agg(
         F.sum("n").alias("n"), F.sum("hi").alias("hi"), F.sum("lo").alias("lo")).collect()
-    totals: dict[int, dict[int, int]] = {}
-    counts: dict[int, int] = {}
+    moved = [[list(c) for c in model.centers] for model in models]
+    counts: list[dict[int, int]] = [{} for _ in models]
     for r in sums:
-        totals.setdefault(r["c"], {})[r["j"]] = (r["hi"] << _LOW_BITS) + r["lo"]
-        counts[r["c"]] = r["n"]
-    new = []
-    for i, c in enumerate(centers):
-        if i not in counts:
-            new.append(list(c))
-            continue
-        n = counts[i]
-        new.append([float(totals[i][j]) / n / FIXED_POINT for j in range(dim)])
-    return new
+        moved[r["m"]][r["c"]][r["j"]] = float((r["hi"] << _LOW_BITS) + r["lo"]) / r["n"] / FIXED_POINT
+        counts[r["m"]][r["c"]] = r["n"]
+    return [(KMeansModel(centers), n) for centers, n in zip(moved, counts)]
+
+
+def fit_kmeans_for_each(
+    points: DataFrame, ks: Sequence[int], id_col: Column, seed: int = 1, max_iter: int = 5,
+    features: str = "features", n_rows: int | None = None,
+) -> dict[int, KMeansModel]:
+    """The order-free k-means for several numbers of clusters at once, in as many passes as for one.
+
+    ``points`` should be cached. The initial centres for a smaller k are the first of those for a larger one.
+    """
+    n_rows = points.count() if n_rows is None else n_rows
+    if n_rows == 0 or not ks:
+        return {k: KMeansModel([]) for k in ks}
+    first = _initial_centers(points, max(ks), seed, id_col, features, n_rows)
+    models = [KMeansModel(first[:k]) for k in ks]
+    for _ in range(max_iter):
+        models = [model for model, _ in lloyd_round(points, models, features)]
+    return dict(zip(ks, models))
 
 
 def fit_kmeans_portable(
@@ -205,14 +222,7 @@ def fit_kmeans_portable(
     if persist:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if n_rows is None:
-            n_rows = data.count()
-        if n_rows == 0:
-            return KMeansModel([])
-        centers = _initial_centers(data, k, seed, F.col("_id"), features, n_rows)
-        for _ in range(max_iter):
-            centers = _lloyd_round(data, centers, features)
-        return KMeansModel(centers)
+        return fit_kmeans_for_each(data, [k], F.col("_id"), seed, max_iter, features, n_rows)[k]
     finally:
         if persist:
             data.unpersist()

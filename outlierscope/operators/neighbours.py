@@ -50,7 +50,7 @@ def _merge_nearest(best: np.ndarray, x: np.ndarray, sample: np.ndarray) -> None:
             best[i:i + rows] = np.partition(both, m - 1, axis=1)[:, :m]
 
 
-def _mean_after_skip(best: np.ndarray, skip: int) -> np.ndarray:
+def mean_after_skip(best: np.ndarray, skip: int) -> np.ndarray:
     """Mean of each row's sorted distances without the first ``skip``; NaN when none is left."""
     rest = np.sort(best, axis=1)[:, skip:]
     there = ~np.isnan(rest)
@@ -129,7 +129,7 @@ def sample_knn_distance(
         labels = held.column(within).to_numpy().astype(np.int64) if within else np.zeros(held.num_rows, np.int64)
         part = spark.sparkContext.broadcast({"features": features_matrix(held.column(features), dim), "cluster": labels})
         last = i == parts - 1
-        finish = (lambda best: _mean_after_skip(best, skip)) if last else None
+        finish = (lambda best: mean_after_skip(best, skip)) if last else None
         found = found.mapInArrow(_search(part, dim, m, features, within, out, finish), with_score if last else with_nearest)
         if not last and i % CHAINED_PASSES == CHAINED_PASSES - 1:
             found = write_table(found, fresh_dir(spark, "knn-nearest"))

@@ -30,6 +30,7 @@ from outlierscope.functions.distance import centers_literal
 from outlierscope.operators import clustering as cl
 from outlierscope.operators import features as ft
 from outlierscope.operators import micro as mc
+from outlierscope.operators import neighbour_join as nj
 from outlierscope.operators import neighbours as nb
 from outlierscope.operators import sampling as sp
 from outlierscope.operators import scoring as sc
@@ -124,7 +125,7 @@ def knn_outliers(
     k: int = 70,
     factor: float = 6.2,
     divisor: int = 4,
-    target: int = 30,
+    target: int | None = 30,
     neighbors: int = 4,
     seed: int = 1,
     sample_seed: int | None = 1,
@@ -142,7 +143,8 @@ def knn_outliers(
     ``sample_seed=None`` draws the sample at random (then the labelled rows are
     written once under ``work_dir`` so that every later read sees the same
     draw). ``score_by='centroid'`` scores by the squared distance to the final
-    centre instead, and draws no sample. The scored rows are written under
+    centre instead, and draws no sample. With ``target=None`` every usable row is
+    in the sample, and an exact neighbour join finds the nearest ones. The scored rows are written under
     ``work_dir`` (a fresh shared folder by default) before statistics are
     taken, so the neighbour search runs once.
     """
@@ -172,6 +174,9 @@ def knn_outliers(
         if score_by == "centroid":
             scored = cl.centroid_distance(final, model, "final_cluster")
             path = None
+        elif target is None:
+            scored = nj.neighbour_join_distance(final.withColumn("sampled", F.lit(True)), dim, neighbors=neighbors)
+            path = None
         else:
             rates = sp.sampling_rates(sizes, model.k, target)
             labelled = sp.with_sampled_flag(final, rates, idc, sample_seed)

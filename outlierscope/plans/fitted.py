@@ -122,6 +122,12 @@ def knn_outliers_portable(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def knn_outliers_large_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbour detector on points with every usable row in the sample, so that neighbours are exact."""
+    d = det.knn_outliers(_points(spark, data_dir), XY, "point_id", target=None)
+    return d.rows.select("point_id", "x", "y", *[c for c in B_COLS if c != "sampled"])
+
+
 def centroid_outliers_text_portable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroid detector on the usable lines of point files, id = source:line_no."""
     d = det.centroid_outliers(_usable_lines(spark, data_dir), XY, line_id(), k=50, factor=5.0)
@@ -300,7 +306,7 @@ def outlier_count_sweep(spark: SparkSession, data_dir: str,
     rows, bounds = det.prepare(_points(spark, data_dir), XY)
     cached = rows.persist()
     try:
-        models = {k: cl.fit_kmeans(cached, k, "point_id") for k in ks}
+        models = cl.fit_kmeans_for_each(cached, ks, F.col("point_id"))
     finally:
         cached.unpersist()
     parts = []
