@@ -25,6 +25,14 @@ class Bounds:
     lo: tuple[float, ...]
     hi: tuple[float, ...]
 
+    def scale(self, values: Sequence[float]) -> list[float]:
+        """One point's coordinates scaled; 0.5 for a constant coordinate."""
+        return [0.5 if hi == lo else (v - lo) / (hi - lo) for v, (lo, hi) in zip(values, self.pairs(), strict=True)]
+
+    def unscale(self, values: Sequence[float]) -> list[float]:
+        """One scaled point in original units."""
+        return [lo if hi == lo else v * (hi - lo) + lo for v, (lo, hi) in zip(values, self.pairs(), strict=True)]
+
     def pairs(self) -> list[tuple[float, float]]:
         return list(zip(self.lo, self.hi))
 

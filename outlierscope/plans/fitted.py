@@ -475,11 +475,12 @@ FROM st
 """
 
 def _knn_sql(k: int, usable: str = POINTS_USABLE_SQL, within: bool = False,
-             centroid: bool = False) -> str:
+             centroid: bool = False, every_row: bool = False) -> str:
     """The neighbour detector's CTEs up to ``st`` (scored rows with final-cluster statistics).
 
     ``within`` takes neighbours only from the row's own final cluster;
-    ``centroid`` scores by the squared distance to the final centre instead.
+    ``centroid`` scores by the squared distance to the final centre instead;
+    ``every_row`` takes all rows as the sample.
     """
     if centroid:
         score = """kn AS (
@@ -489,6 +490,7 @@ def _knn_sql(k: int, usable: str = POINTS_USABLE_SQL, within: bool = False,
     else:
         pairs = ("f JOIN (SELECT sx, sy, final_cluster FROM sm WHERE sampled) s "
                  "ON s.final_cluster = f.final_cluster" if within
+                 else "f, (SELECT sx, sy FROM sm) s" if every_row
                  else "f, (SELECT sx, sy FROM sm WHERE sampled) s")
         score = f"""kn AS (
   SELECT f.rid, CASE WHEN count(*) < 2 THEN NULL
@@ -541,6 +543,13 @@ FROM st
 KNN_OUTLIERS_PORTABLE_SQL = _knn_sql(70) + """
 SELECT point_id, x, y, """ + KNN_COLUMNS_SQL
 
+# The neighbour detector with every usable row in the sample.
+KNN_OUTLIERS_LARGE_SAMPLE_SQL = _knn_sql(70, every_row=True) + """
+SELECT point_id, x, y, cluster, final_cluster, score, score_mean, score_std,
+       coalesce(score > 6.2e0 * score_mean, false) AS is_outlier
+FROM st
+"""
+
 # The neighbour detector with neighbours from the row's own final cluster only.
 KNN_OUTLIERS_WITHIN_CLUSTER_SQL = _knn_sql(70, within=True) + """
 SELECT point_id, x, y, """ + KNN_COLUMNS_SQL

@@ -18,7 +18,7 @@ from outlierscope.operators import neighbours as nb
 from outlierscope.operators import sampling as sp
 from outlierscope.operators import scoring as sc
 from outlierscope.plans import detectors as det
-from outlierscope.sources.tables import SavedModel, load_saved_model, read_table
+from outlierscope.sources.tables import SavedModel, load_saved_model, models_folder, read_table
 
 XY = ["x", "y"]
 WIDE = ["m1", "m2", "m3", "m4", "m5", "m6"]
@@ -45,9 +45,10 @@ def minmax_scale_with_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_unscale_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every centre of every saved model in original units, one row per feature."""
     natural = [F.regexp_extract("feature", r"^(\D*)", 1), F.regexp_extract("feature", r"(\d*)$", 1).try_cast("int")]
-    features = (read_table(spark, data_dir, "saved_bounds", spread_rows=False).dropDuplicates(["model_id", "feature"])
+    folder = models_folder(spark, data_dir)
+    features = (read_table(spark, folder, "saved_bounds", spread_rows=False).dropDuplicates(["model_id", "feature"])
                 .withColumn("_pos", F.row_number().over(Window.partitionBy("model_id").orderBy(*natural)) - 1))
-    centres = read_table(spark, data_dir, "saved_centres", spread_rows=False).dropDuplicates(["model_id", "cluster"])
+    centres = read_table(spark, folder, "saved_centres", spread_rows=False).dropDuplicates(["model_id", "cluster"])
     exploded = centres.select("model_id", "cluster", F.posexplode("center").alias("_pos", "c"))
     joined = exploded.join(F.broadcast(features), ["model_id", "_pos"])
     value = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(
@@ -205,7 +206,7 @@ WITH b AS (
 def _labelled_sql(model_id: int) -> str:
     """``c``: a model's centres; ``a``: the usable points, scaled, with nearest centre and distance."""
     return _bounds_sql(model_id) + f""", p AS (
-  SELECT row_number() OVER () AS rid, point_id, x, y,
+  SELECT row_number() OVER () AS rid, point_id, x, y, observed_at,
     CASE WHEN xhi = xlo THEN 0.5 ELSE (x - xlo) / (xhi - xlo) END AS sx,
     CASE WHEN yhi = ylo THEN 0.5 ELSE (y - ylo) / (yhi - ylo) END AS sy
   FROM points, b WHERE isfinite(x) AND isfinite(y)
@@ -297,6 +298,11 @@ CLUSTER_SCORE_STATS_SQL = _labelled_sql(1) + """
 SELECT cluster, count(*) AS size, avg(score) AS score_mean, stddev_samp(score) AS score_std FROM a GROUP BY cluster
 """
 
+# Points with their UTC day, cluster and score under model 1.
+DAILY_SCORES_SQL = _labelled_sql(1) + """, d AS (
+  SELECT point_id, observed_at::DATE AS day, cluster, score FROM a
+)"""
+
 # The 5-deviation rule and the 6.2-times-mean rule under model 1, and the points that the first one flags.
 FLAG_SIGMA_SQL = _labelled_sql(1) + _statistics_sql("a", "cluster") + """
 SELECT point_id, cluster, score, coalesce(score > score_mean + 5e0 * score_std, false) AS is_outlier FROM st

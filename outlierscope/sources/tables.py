@@ -5,11 +5,17 @@ A saved model is two small tables: ``saved_centres (model_id, cluster,
 center)`` with centres in scaled space, and ``saved_bounds (model_id,
 feature, lo, hi)``. Both are tiny and fixed in size, so a model is read to
 the driver and inlined into plans.
+
+Refitted models are published as versions: ``<folder>/saved_models/<version>/``
+holds both tables for all models. The centres are written last, so a version
+counts once they are complete, and a save that was cut short leaves the one before in use.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +23,7 @@ from pyspark.sql import functions as F
 
 from outlierscope.operators.clustering import KMeansModel, model_from_rows
 from outlierscope.operators.features import Bounds
+from outlierscope.sources.sinks import path_exists, subfolders
 
 
 MAX_SPREAD_BYTES = 1 << 30
@@ -76,9 +83,41 @@ def saved_centres(centres: DataFrame, model_id: int) -> KMeansModel:
     return model_from_rows(list(unique.items()))
 
 
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    root = f"{folder.rstrip('/')}/saved_models"
+    return [f"{root}/{name}" for name in subfolders(spark, root)]
+
+
+def models_folder(spark: SparkSession, folder: str) -> str:
+    """Where the saved-model tables in use are: the newest complete version, or ``folder`` itself."""
+    complete = [v for v in _versions(spark, folder) if path_exists(spark, f"{table_path(v, 'saved_centres')}/_SUCCESS")]
+    return max(complete, default=folder)
+
+
+def publish_models(spark: SparkSession, folder: str, models: Sequence[SavedModel], others: str | None = None) -> str:
+    """Save ``models`` under ``folder`` as the version that is read from now on; returns its folder.
+
+    Other models are taken over from the folder ``others`` (by default ``folder``), if it has any.
+    """
+    centres = [(m.model_id, i, c) for m in models for i, c in enumerate(m.model.centers)]
+    bounds = [(m.model_id, f, lo, hi) for m in models for f, (lo, hi) in zip(m.features, m.bounds.pairs())]
+    tables = {"saved_bounds": spark.createDataFrame(bounds, "model_id int, feature string, lo double, hi double"),
+              "saved_centres": spark.createDataFrame(centres, "model_id int, cluster int, center array<double>")}
+    version = f"{folder.rstrip('/')}/saved_models/{len(_versions(spark, folder)) + 1:09d}-{uuid.uuid4().hex}"
+    source = models_folder(spark, others or folder)
+    for name, table in tables.items():
+        if path_exists(spark, table_path(source, name)):
+            old = spark.read.parquet(table_path(source, name))
+            kept = old.where(~F.col("model_id").isin([m.model_id for m in models]))
+            table = table.unionByName(kept.select(*[F.col(f.name).cast(f.dataType) for f in table.schema]))
+        table.coalesce(1).write.parquet(table_path(version, name))
+    return version
+
+
 def load_saved_model(spark: SparkSession, folder: str, model_id: int,
                      centres: str = "saved_centres", bounds: str = "saved_bounds") -> SavedModel:
-    """Bounds (in feature order) and centres (by cluster number) of one saved model."""
+    """Bounds (in feature order) and centres (by cluster number) of one saved model, in its newest version."""
+    folder = models_folder(spark, folder)
     b = saved_bounds(read_table(spark, folder, bounds, spread_rows=False), model_id)
     m = saved_centres(read_table(spark, folder, centres, spread_rows=False), model_id)
     if m.k and m.dim != len(b.features):
