@@ -57,38 +57,41 @@ def _append(df: DataFrame, path: str, partition: str | None) -> None:
         df.write.mode("append").parquet(path)
 
 
+def without_known(df: DataFrame, target: DataFrame, keys: Sequence[str],
+                  max_broadcast_keys: int = MAX_BROADCAST_KEYS, partition: str | None = None) -> DataFrame:
+    """The rows of ``df`` whose key is not in ``target``. Persist ``df`` first, as it is read several times.
+
+    When ``df`` is small (a micro-batch), its keys are broadcast into a semi-join over the
+    target's key columns, so a growing target is scanned but never shuffled; a large ``df``
+    uses a plain anti-join. ``partition`` names a column with few values, such as a day, on which
+    rows of one key agree: only the target's partitions that ``df`` touches are scanned.
+    """
+    if partition:
+        touched = [r[0] for r in df.select(partition).distinct().collect()]
+        known = F.col(partition).isin([v for v in touched if v is not None])
+        target = target.where(known | F.col(partition).isNull() if None in touched else known)
+    target = target.select(*keys)
+    if df.count() <= max_broadcast_keys:
+        target = target.join(F.broadcast(df.select(*keys)), keys, "left_semi")
+    return df.join(target, keys, "left_anti")
+
+
 def append_new(df: DataFrame, path: str, keys: Sequence[str],
                max_broadcast_keys: int = MAX_BROADCAST_KEYS, partition: str | None = None) -> None:
     """Append the rows of ``df`` whose key is not in the table at ``path`` yet.
 
     Running it again with the same rows adds nothing, so a job that is retried
     after a failure, or a stream that replays a batch, cannot double rows.
-    ``df`` must hold at most one row per key. When ``df`` is small (a
-    micro-batch), its keys are broadcast into a semi-join over the target's
-    key columns, so the growing target is scanned but never shuffled; a large
-    ``df`` uses a plain anti-join. ``partition`` names a column with few values,
-    such as a day, on which rows of one key agree: the table is partitioned by
-    it, and only the partitions that ``df`` touches are scanned.
+    ``df`` must hold at most one row per key. With ``partition``, the table is partitioned by that column.
     """
-    spark = df.sparkSession
     keys = list(keys)
-    if not path_exists(spark, path):
+    if not path_exists(df.sparkSession, path):
         _append(df, path, partition)
         return
     # with its schema given, a target left by a first write that was cut off reads as empty
-    target = spark.read.schema(df.schema).parquet(path)
+    target = df.sparkSession.read.schema(df.schema).parquet(path)
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if partition:
-            touched = [r[0] for r in staged.select(partition).distinct().collect()]
-            known = F.col(partition).isin([v for v in touched if v is not None])
-            target = target.where(known | F.col(partition).isNull() if None in touched else known)
-        target = target.select(*keys)
-        if staged.count() <= max_broadcast_keys:
-            existing = target.join(F.broadcast(staged.select(*keys)), keys, "left_semi")
-            new = staged.join(existing, keys, "left_anti")
-        else:
-            new = staged.join(target, keys, "left_anti")
-        _append(new, path, partition)
+        _append(without_known(staged, target, keys, max_broadcast_keys, partition), path, partition)
     finally:
         staged.unpersist()

@@ -1,84 +1,24 @@
 """Continuous scoring of arriving points against a saved model.
 
 Each micro-batch is scaled with the model's bounds, labelled with its
-nearest centre and scored by the squared distance to it. Scored rows go to a
-fresh attempt folder of a table partitioned by batch id and attempt; then a
-small versioned state table is written holding the per-cluster running
-statistics (count, mean and sum of squared deviations, merged with the
-parallel-variance formula) and the list of committed attempts. A batch
-replayed after it committed is skipped; an attempt cut short leaves a folder
-that no committed state names, so it is never read. Nothing is overwritten.
+nearest centre and scored by the squared distance to it. Scored rows and the
+running statistics of each cluster (merged with the parallel-variance
+formula) are committed batch by batch, see ``commits``, and a restart resumes from
+the stream's checkpoint.
 The flags of the final result use the statistics over everything that has
 arrived, so late rows are scored like any other.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from outlierscope.operators import clustering as cl
 from outlierscope.operators import scoring as sc
 from outlierscope.plans.saved_model import XY, scaled_usable
 from outlierscope.session import fresh_dir
-from outlierscope.sources.sinks import path_exists
 from outlierscope.sources.tables import SavedModel, load_saved_model, read_table
-
-# One versioned table per finished batch: running statistics per cluster
-# (kind 'stat') and the attempt folders committed so far (kind 'commit').
-STATE_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType(), False),
-    T.StructField("cluster", T.IntegerType(), True),
-    T.StructField("n", T.LongType(), True),
-    T.StructField("mean", T.DoubleType(), True),
-    T.StructField("m2", T.DoubleType(), True),
-    T.StructField("batch_id", T.LongType(), True),
-    T.StructField("attempt", T.StringType(), True),
-])
-
-
-def merge_stats(old: dict[int, tuple[int, float, float]],
-                new: dict[int, tuple[int, float, float]]) -> dict[int, tuple[int, float, float]]:
-    """Combine per-cluster (count, mean, M2) of two disjoint sets of rows."""
-    out = dict(old)
-    for c, (nb, mb, m2b) in new.items():
-        if c not in out:
-            out[c] = (nb, mb, m2b)
-            continue
-        na, ma, m2a = out[c]
-        n = na + nb
-        delta = mb - ma
-        out[c] = (n, ma + delta * nb / n, m2a + m2b + delta * delta * na * nb / n)
-    return out
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def latest_state(spark: SparkSession, state_root: str):
-    """``(last batch id, stats by cluster, committed (batch_id, attempt) pairs)``."""
-    if not path_exists(spark, state_root):
-        return -1, {}, []
-    jvm, root, fs = _fs(spark, state_root)
-    versions = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        head = name.split("-", 1)[0]
-        if head.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            versions.append((int(head), name))
-    if not versions:
-        return -1, {}, []
-    last, name = max(versions)
-    rows = spark.read.schema(STATE_SCHEMA).parquet(f"{state_root}/{name}").collect()
-    stats = {r["cluster"]: (r["n"], r["mean"], r["m2"]) for r in rows if r["kind"] == "stat"}
-    commits = [(r["batch_id"], r["attempt"]) for r in rows if r["kind"] == "commit"]
-    return last, stats, commits
+from outlierscope.streaming.commits import CommitLog, Stats, attempt_folder, merge_stats, new_attempt, score_stats
 
 
 def score_batch(batch: DataFrame, model: SavedModel) -> DataFrame:
@@ -91,24 +31,15 @@ def score_batch(batch: DataFrame, model: SavedModel) -> DataFrame:
 def run_scoring(stream: DataFrame, model: SavedModel, out: str, checkpoint: str,
                 available_now: bool = True):
     """Start scoring the stream into ``out``/scored and ``out``/state."""
-    scored_root, state_root = f"{out}/scored", f"{out}/state"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last, stats, commits = latest_state(spark, state_root)
+        log = CommitLog(batch.sparkSession, f"{out}/state")
+        last, stats = log.latest()
         if batch_id <= last:
             return
-        attempt = "a" + uuid.uuid4().hex  # never all digits, so it reads back as text
-        folder = f"{scored_root}/batch_id={batch_id}/attempt={attempt}"
+        attempt = new_attempt()
+        folder = attempt_folder(f"{out}/scored", batch_id, attempt)
         score_batch(batch, model).write.parquet(folder)
-        agg = spark.read.parquet(folder).groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"),
-            (F.var_pop("score") * F.count(F.lit(1))).alias("m2")).collect()
-        merged = merge_stats(stats, {r["cluster"]: (r["n"], r["mean"], r["m2"]) for r in agg})
-        rows = [("stat", c, n, m, m2, None, None) for c, (n, m, m2) in sorted(merged.items())]
-        rows += [("commit", None, None, None, None, b, a) for b, a in commits + [(batch_id, attempt)]]
-        spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.parquet(
-            f"{state_root}/{batch_id:012d}-{attempt}")
+        log.commit(batch_id, attempt, merge_stats(stats, score_stats(batch.sparkSession.read.parquet(folder))))
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
@@ -116,17 +47,16 @@ def run_scoring(stream: DataFrame, model: SavedModel, out: str, checkpoint: str,
     return writer.start()
 
 
+def with_running_flags(scored: DataFrame, stats: Stats, factor: float = 5.0) -> DataFrame:
+    """Add ``is_outlier`` by the statistics of a commit."""
+    table = {c: (m, (m2 / (n - 1)) ** 0.5 if n > 1 else None) for c, (n, m, m2) in stats.items()}
+    return sc.flag_sigma(sc.with_stats_literal(scored, table, "cluster"), factor).drop("score_mean", "score_std")
+
+
 def flagged_result(spark: SparkSession, out: str, factor: float = 5.0) -> DataFrame:
     """Committed scored rows with ``is_outlier`` from the latest running statistics."""
-    _, stats, commits = latest_state(spark, f"{out}/state")
-    if not commits:
-        return spark.createDataFrame([], "point_id bigint, cluster int, score double, is_outlier boolean")
-    committed = spark.createDataFrame(commits, "batch_id bigint, attempt string")
-    scored = spark.read.parquet(f"{out}/scored").join(
-        F.broadcast(committed), ["batch_id", "attempt"], "left_semi")
-    table = {c: (m, (m2 / (n - 1)) ** 0.5 if n > 1 else None) for c, (n, m, m2) in stats.items()}
-    flagged = sc.flag_sigma(sc.with_stats_literal(scored, table, "cluster"), factor)
-    return flagged.select("point_id", "cluster", "score", "is_outlier")
+    log = CommitLog(spark, f"{out}/state")
+    return with_running_flags(log.rows(f"{out}/scored", "point_id long, cluster int, score double"), log.latest()[1], factor)
 
 
 def point_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet",
