@@ -298,10 +298,12 @@ CLUSTER_SCORE_STATS_SQL = _labelled_sql(1) + """
 SELECT cluster, count(*) AS size, avg(score) AS score_mean, stddev_samp(score) AS score_std FROM a GROUP BY cluster
 """
 
-# Points with their UTC day, cluster and score under model 1.
-DAILY_SCORES_SQL = _labelled_sql(1) + """, d AS (
-  SELECT point_id, observed_at::DATE AS day, cluster, score FROM a
+# Points with their UTC day, cluster and score, under model 1 and under model 4.
+_DAYS_SQL = """, d AS (
+  SELECT point_id, observed_at::DATE AS day, sx, sy, cluster, score FROM a
 )"""
+DAILY_SCORES_SQL = _labelled_sql(1) + _DAYS_SQL
+DAILY_MODEL_4_SQL = _labelled_sql(4) + _DAYS_SQL
 
 # The 5-deviation rule and the 6.2-times-mean rule under model 1, and the points that the first one flags.
 FLAG_SIGMA_SQL = _labelled_sql(1) + _statistics_sql("a", "cluster") + """
