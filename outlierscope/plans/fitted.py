@@ -19,6 +19,8 @@ from outlierscope.functions.nearest import nearest_center
 from outlierscope.operators import cleaning as cln
 from outlierscope.operators import clustering as cl
 from outlierscope.operators import features as ft
+from outlierscope.operators import medians as md
+from outlierscope.operators import oversampling as ov
 from outlierscope.operators import scoring as sc
 from outlierscope.plans import detectors as det
 from outlierscope.session import fresh_dir
@@ -238,6 +240,37 @@ def centroid_outliers_mean_ratio(spark: SparkSession, data_dir: str) -> DataFram
     return d.rows.select("point_id", "x", "y", *A_COLS)
 
 
+def robust_score_outliers(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Points far from their centre by medians, so that several outliers in one cluster cannot hide each other.
+
+    Distance and clusters are the centroid detector's. 1.4826 makes the median deviation comparable with a standard deviation.
+    """
+    d = det.centroid_outliers(_points(spark, data_dir), XY, "point_id", k=50)
+    rows = d.rows.select("point_id", "cluster", F.sqrt("score").alias("distance"))
+    medians = md.exact_medians(rows, "cluster", "distance")
+    rows = sc.with_stats_literal(rows, {c: (m, None) for c, m in medians.items()}).withColumn("apart", F.abs(F.col("distance") - F.col("score_mean")))
+    spreads = md.exact_medians(rows, "cluster", "apart")
+    rows = sc.with_stats_literal(rows, {c: (m, spreads[c]) for c, m in medians.items()})
+    limit = F.col("score_mean") + F.lit(factor * 1.4826) * F.col("score_std")
+    return rows.select("point_id", "cluster", "distance", F.col("score_mean").alias("distance_median"),
+                       F.col("score_std").alias("distance_spread"), (F.col("distance") > limit).alias("is_outlier"))
+
+
+def fit_kmeans_oversampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means (k = 50, seed 1) from well-spread starting centres, with each centre's rows and cost."""
+    rows, _ = det.prepare(_points(spark, data_dir), XY)
+    cached = rows.select("point_id", "features").persist()
+    try:
+        model = ov.fit_kmeans_oversampled(cached, 50, F.col("point_id"))
+        found = cl.assign_clusters(cached, model, distance_out="d").groupBy("cluster").agg(
+            F.count(F.lit(1)).alias("size"), F.sum("d").alias("cost")).collect() if model.k else []
+    finally:
+        cached.unpersist()
+    own = {r["cluster"]: (r["size"], r["cost"]) for r in found}
+    table = [(i, c, *own.get(i, (0, 0.0))) for i, c in enumerate(model.centers)]
+    return spark.createDataFrame(table, "cluster int, center array<double>, size long, cost double")
+
+
 def centroid_outliers_after_reassign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Micro-cluster moves of the neighbour detector, scored by distance to the final centre."""
     d = det.knn_outliers(_points(spark, data_dir), XY, "point_id", score_by="centroid")
@@ -474,6 +507,16 @@ SELECT point_id, x, y, cluster, score, score_mean, score_std,
 FROM st
 """
 
+# The centroid detector's distances judged by medians.
+ROBUST_SCORE_OUTLIERS_SQL = _portable_fit_sql(50, 5) + """,
+m AS (SELECT *, sqrt(score) AS distance, median(sqrt(score)) OVER (PARTITION BY cluster) AS distance_median FROM scored),
+s AS (SELECT *, median(abs(distance - distance_median)) OVER (PARTITION BY cluster) AS distance_spread FROM m)
+SELECT point_id, cluster, distance, distance_median, distance_spread,
+       distance > distance_median + 5e0 * 1.4826e0 * distance_spread AS is_outlier
+FROM s
+"""
+
+
 def _knn_sql(k: int, usable: str = POINTS_USABLE_SQL, within: bool = False,
              centroid: bool = False, every_row: bool = False) -> str:
     """The neighbour detector's CTEs up to ``st`` (scored rows with final-cluster statistics).
