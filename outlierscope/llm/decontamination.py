@@ -10,6 +10,8 @@ its own. Everything is DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,13 @@ BROADCAST_WINDOWS = 1_000_000  # hashes of benchmark windows, about 16 MB
 UNITS = ("kg", "g", "mg", "lb", "lbs", "oz", "km", "m", "cm", "mm", "mi", "ft", "l", "ml", "s", "ms", "min", "h",
          "hours", "minutes", "seconds", "days", "weeks", "months", "years", "meters", "metres", "miles", "feet",
          "inches", "pounds", "grams", "liters", "litres", "dollars", "euros", "cents", "percent", "mph", "usd", "eur")
-NAME = r"\p{Lu}(?<=\p{Ll} .)\p{L}*"  # a capitalised word after a lower-case one
+# words that are capitalised at the start of a sentence, but are no names
+STARTERS = ("A", "After", "All", "An", "And", "At", "Before", "But", "By", "Each", "Every", "Find", "For", "From", "Given", "He", "Her", "His",
+            "How", "I", "If", "In", "It", "Its", "Let", "No", "Of", "On", "One", "She", "So", "Some", "That", "The", "Their", "Then", "There",
+            "These", "They", "This", "To", "Two", "Was", "We", "What", "When", "Where", "Which", "While", "Who", "Why", "With", "You")
+# a capitalised word but for those; a regex reads one letter and looks back, as most letters are small
+NAME = rf"\p{{Lu}}(?<!\p{{L}}.)(?<!(?=(?:{'|'.join(STARTERS)})(?!\p{{L}})).)\p{{L}}*"
+IN_NUMBER = r"(?<=\d)[.,](?=\d)"  # as in 1,200 and 2.5
 UNIT = rf"(?<=\d) ?({'|'.join(UNITS)})\b"  # a unit after a number
 BETWEEN = r"[\s.,;:!?()\[\]{}<>\"'|/*=_-]+"
 DIGITS = tuple("0123456789")
@@ -32,7 +40,7 @@ DIGITS = tuple("0123456789")
 
 def _words(text: str) -> Column:
     """The lower-case words of a text; names lead with @ and units with &."""
-    marked = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), NAME, "@$0"))
+    marked = F.lower(F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), IN_NUMBER, ""), NAME, "@$0"))
     return F.array_remove(F.split(F.regexp_replace(marked, UNIT, " &$1"), BETWEEN), "")
 
 
@@ -42,7 +50,7 @@ def _template_hash(word: Column) -> Column:
     return F.xxhash64(F.when(first.isin(*DIGITS), "#").when(first.isin("@", "&"), first).otherwise(word))
 
 
-def _windows(words: str, size: int) -> Column:
+def _windows(words: str, size: int, word_hash: Callable[[Column], Column] = _template_hash) -> Column:
     """The hash of every run of ``size`` template words, in order."""
     def combine(hashes: Column) -> Column:
         return F.transform(
@@ -50,7 +58,7 @@ def _windows(words: str, size: int) -> Column:
             lambda h, i: F.xxhash64(h, *[F.element_at(hashes, i + (k + 1)) for k in range(1, size)]))
 
     # a one-element array names the hashes, so that they are computed once
-    return F.flatten(F.transform(F.array(F.transform(words, _template_hash)), combine))
+    return F.flatten(F.transform(F.array(F.transform(words, word_hash)), combine))
 
 
 def _placed_windows(rows: DataFrame, key: str, size: int, name: str) -> DataFrame:
@@ -66,11 +74,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, co
     """Pairs of a document and a benchmark item that it holds: ``doc_id, item_id, coverage, consistency``.
 
     ``coverage`` is the share of the item's distinct template windows found in
-    the document; ``consistency`` the share of its placeholder values that the
-    document replaces by one value throughout an occurrence of the item (1 for
-    an item without any). Several occurrences may each have their own values.
-    Items of fewer than ``window`` words are too short to tell from ordinary
-    prose and match nothing, as do null and empty texts. Rows that repeat a
+    the document; ``consistency`` the share of the placeholder values it repeats
+    that the document replaces by one value throughout an occurrence of the item (1 for
+    an item that repeats none). Several occurrences may each have their own values.
+    Items of fewer than ``window`` words are too short for templates and match word
+    for word; null and empty texts match nothing. Rows that repeat a
     doc_id count as one document, and equal items are each reported. Other
     columns are ignored. An empty table on either side gives no pairs.
     """
@@ -92,8 +100,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, co
     held = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     doc_values = _placed_windows(held, "doc_id", window, "doc")
     fits = _consistency(doc_values.join(candidates.select("doc_id", "item_id"), "doc_id").join(item_windows, ["item_id", "hash"]))
-    return (candidates.join(fits, ["doc_id", "item_id"], "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
-            .where(F.col("consistency") >= consistency).select("doc_id", "item_id", "coverage", "consistency"))
+    found = (candidates.join(fits, ["doc_id", "item_id"], "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
+             .where(F.col("consistency") >= consistency).select("doc_id", "item_id", "coverage", "consistency"))
+    short = items.withColumn("words", _words("text")).where(F.size("words").between(1, window - 1))
+    sizes = [row[0] for row in short.select(F.size("words")).distinct().collect()]
+    return found.unionByName(_held_exactly(docs, short, sizes)) if sizes else found
+
+
+def _held_exactly(docs: DataFrame, items: DataFrame, sizes: list[int]) -> DataFrame:
+    """Pairs of a document and a short item, of one of ``sizes`` words, whose words stand in it one after the other."""
+    pairs = None
+    for size in sizes:
+        runs = [rows.withColumn("words", _words("text")).select(key, F.explode_outer(_windows("words", size, lambda w: F.xxhash64(w))).alias("hash"))
+                for rows, key in ((docs, "doc_id"), (items.where(F.size("words") == size), "item_id"))]
+        found = runs[0].join(runs[1], "hash").select("doc_id", "item_id").distinct()
+        pairs = found if pairs is None else pairs.union(found)
+    return pairs.withColumns({"coverage": F.lit(1.0), "consistency": F.lit(1.0)})
 
 
 def _consistency(matches: DataFrame) -> DataFrame:
@@ -115,15 +137,16 @@ def _consistency(matches: DataFrame) -> DataFrame:
              .where(F.substring("value", 1, 1).isin("@", "&", *DIGITS)).distinct())
     # a value counts as replaced by one other where that one stands in most of its places
     votes = words.groupBy(*pair, "occurrence", "value", "other").count()
-    most = votes.groupBy(*pair, "occurrence", "value").agg((F.max("count") / F.sum("count")).alias("most"))
-    each = most.groupBy(*pair, "occurrence").agg(F.avg((F.col("most") > 0.5).cast("double")).alias("share"),
-                                                 F.count("*").alias("values"))
+    most = votes.groupBy(*pair, "occurrence", "value").agg((F.max("count") / F.sum("count")).alias("most"), F.sum("count").alias("places"))
+    # a value that the item has once cannot disagree with itself
+    repeated = F.when(F.col("places") > 1, (F.col("most") > 0.5).cast("double"))
+    each = most.groupBy(*pair, "occurrence").agg(F.coalesce(F.avg(repeated), F.lit(1.0)).alias("share"), F.count("*").alias("values"))
     # the occurrence with the most values speaks for the document, as a fragment has few to disagree on
     return each.groupBy(*pair).agg(F.max(F.struct("values", "share"))["share"].alias("consistency"))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, that hold no benchmark item."""
+    """The rows of ``docs``, all columns as they are, that hold no benchmark item; those without a doc_id stay."""
     return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
 
 

@@ -44,6 +44,10 @@ AROUND = {"nav", "navbar", "navigation", "menu", "header", "masthead", "footer",
           "cookies", "consent", "gdpr", "notice", "popup", "modal", "overlay", "newsletter", "subscribe", "subscription",
           "signup", "share", "sharing", "social", "related", "recommended", "comment", "comments", "reply", "replies",
           "disqus", "respond", "breadcrumb", "breadcrumbs", "pagination", "pager", "widget", "toolbar", "login", "search"}
+# The same as parts of names like comment-list; others, such as header, also name parts of an article there.
+AROUND_PARTS = AROUND - {"header", "masthead", "banner", "search", "notice", "overlay", "social", "reply"} | {"notification"}
+# Parts of names that tell how an element looks or behaves, as in has-sidebar and comments-open.
+STATES = {"has", "no", "not", "with", "without", "is", "open", "opened", "closed", "enabled", "disabled", "on", "off", "page", "layout", "left", "right"}
 
 
 def _is_around(tag: str, path: list) -> bool:
@@ -53,7 +57,9 @@ def _is_around(tag: str, path: list) -> bool:
 def _is_named_around(tag: str, attributes: str) -> bool:
     if tag in ("html", "body") or "=" not in attributes:
         return False
-    return any(not AROUND.isdisjoint(value.strip("\"'").lower().split()) for value in NAMES.findall(attributes))
+    names = [name for value in NAMES.findall(attributes) for name in value.strip("\"'").lower().split()]
+    return not AROUND.isdisjoint(names) or any(
+        not AROUND_PARTS.isdisjoint(parts) and STATES.isdisjoint(parts) for parts in (re.split("[-_]+", n) for n in names) if len(parts) > 1)
 
 
 def _without_named(found: list, named: set[int]) -> list:

@@ -5,6 +5,10 @@ both ends and gives every byte a probability for each language. A document's
 probabilities pool those of all its letters. It is trained in numpy by
 backpropagation through time on words of a bounded sample of labelled
 documents. Words recur, so workers keep the answers for those they have met.
+
+A network can also learn a class for everything that is in none of its languages,
+from made-up words: shuffled and random letters, repeated ones and other scripts. How
+likely that class may be in a text is set on labelled documents held out of the fit.
 """
 
 from __future__ import annotations
@@ -27,6 +31,10 @@ EPOCHS = 6
 LONGEST = 30  # bytes read at once; longer words are read in parts
 MAX_KNOWN = 500_000
 UNKNOWN = "und"
+OTHER_SHARE = 0.33  # made-up words for each word to learn from
+HELD_OUT = 5  # one in so many of the sampled documents sets the limit for other text
+# First and last letters of some scripts: Cyrillic, Greek, Hebrew, Arabic, Devanagari, Thai, kana, Han, Hangul, Latin.
+SCRIPTS = ("Ѐџ", "Ας", "את", "ءي", "अह", "กฮ", "ぁヾ", "一龥", "가힣", "az")
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -134,6 +142,22 @@ def train(words: list[tuple[str, int]], languages: int, epochs: int = EPOCHS, se
     return net
 
 
+def other_words(words: list[str], count: int, seed: int = 7) -> list[str]:
+    """Words of no language: shuffled ones, letters of one script at random, and one letter over and over."""
+    r = np.random.default_rng(seed)
+    made = []
+    for word in r.choice(np.array(words, dtype=object), count) if words else ():
+        kind = r.integers(4)
+        if kind == 0:
+            made.append("".join(r.permutation(list(word))))
+        elif kind == 1:
+            made.append(chr(r.integers(ord("a"), ord("z") + 1)) * int(r.integers(2, LONGEST)))
+        else:  # Latin letters in half of the cases
+            first, last = map(ord, SCRIPTS[r.integers(len(SCRIPTS))] if kind == 2 else "az")
+            made.append("".join(map(chr, r.integers(first, last + 1, r.integers(2, LONGEST)))))
+    return made
+
+
 def score_words(net: dict, words: list[str]) -> np.ndarray:
     """Per word: the sum over its letters' bytes of each language's log-probability, and their number."""
     out = np.zeros((len(words), len(net["bias"]) + 1), np.float32)
@@ -176,6 +200,9 @@ def _languages(model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         total = np.stack([np.bincount(text, each[:, k], n) for k in range(each.shape[1])], 1)
         letters = total[:, -1]
         mean = total[:, :-1] / np.maximum(letters, 1)[:, None]
+        if "limit" in held:
+            letters = np.where(_otherness(mean) > held["limit"], 0, letters)
+            mean = mean[:, :-1]
         p = np.exp(mean - mean.max(1, keepdims=True))
         p /= p.sum(1, keepdims=True)
         best.append(np.where(letters > 0, p.argmax(1), len(names) - 1))
@@ -183,10 +210,38 @@ def _languages(model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return names[np.concatenate(best)], np.concatenate(score)
 
 
-def fit_languages(labelled: DataFrame, documents_each: int = SAMPLE_DOCUMENTS, words_each: int = SAMPLE_WORDS) -> dict:
+def _otherness(mean: np.ndarray) -> np.ndarray:
+    """How much likelier a text's bytes are to be other text, the last class, than the best language."""
+    return mean[:, -1] - mean[:, :-1].max(1)
+
+
+def _fit_with_others(samples: list[tuple[int, list[str]]], languages: int) -> dict:
+    """A network with a class for other text, and the ``limit`` of otherness up to which a text counts as known.
+
+    The limit lies halfway between held-out documents and the same documents with their letters shuffled.
+    """
+    learned = [sample for i, sample in enumerate(samples) if i % HELD_OUT]
+    pairs = [(word, label) for label, words in learned for word in words]
+    net = train(pairs + [(w, languages) for w in other_words([w for w, _ in pairs], int(OTHER_SHARE * len(pairs)))], languages + 1)
+    r = np.random.default_rng(7)
+
+    def otherness(texts: list[list[str]]) -> np.ndarray:
+        totals = np.array([score_words(net, words).sum(0) for words in texts]).reshape(-1, languages + 2)
+        totals = totals[totals[:, -1] > 0]
+        return _otherness(totals[:, :-1] / totals[:, -1:])
+
+    held = [words for _, words in samples[::HELD_OUT]]
+    known, shuffled = otherness(held), otherness([["".join(r.permutation(list(w))) for w in words] for words in held])
+    if not len(known):
+        return {"net": net, "limit": np.inf}
+    most = np.quantile(known, 0.99)
+    return {"net": net, "limit": float(max(most, (most + np.quantile(shuffled, 0.01)) / 2))}
+
+
+def fit_languages(labelled: DataFrame, documents_each: int = SAMPLE_DOCUMENTS, words_each: int = SAMPLE_WORDS, others: bool = False) -> dict:
     """A model from rows ``doc_id, text, lang``: up to ``documents_each`` per language, spread by a hash of doc_id.
 
-    Rows without a language are left out. Without any labelled row the model
+    With ``others`` it also knows text in none of its languages, and calls it ``und``. Rows without a language are left out. Without any labelled row the model
     knows no language and calls every text ``und``.
     """
     rows = labelled.where("lang is not null and doc_id is not null")
@@ -200,6 +255,8 @@ def fit_languages(labelled: DataFrame, documents_each: int = SAMPLE_DOCUMENTS, w
               .select("lang", "doc_id", F.array_distinct(spread).alias("words")).collect())
     picked.sort(key=lambda row: (row["lang"], row["doc_id"], row["words"]))
     languages = sorted({row["lang"] for row in picked})
+    if others and languages:
+        return {"languages": languages} | _fit_with_others([(languages.index(row["lang"]), row["words"]) for row in picked], len(languages))
     pairs = [(word, languages.index(row["lang"])) for row in picked for word in row["words"]]
     return {"languages": languages, "net": train(pairs, max(1, len(languages)))}
 
@@ -225,7 +282,11 @@ def predict_languages(docs: DataFrame, model: dict) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, model: dict) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose ``text`` is in a language that the model can tell."""
+    """The rows of ``docs``, all columns as they are, whose ``text`` is in a language that the model can tell.
+
+    Without a letter, a text is in no language. With a model that knows other text, encoded data, random
+    letters and languages it did not learn go too. Repeated rows stay or go together; a model without languages keeps all.
+    """
     if not model["languages"]:
         return docs
     shared = docs.sparkSession.sparkContext.broadcast(dict(model))

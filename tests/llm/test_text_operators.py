@@ -1,5 +1,6 @@
 """The text operators against brute force, exact round trips and held-out labels, on small rows with odd ones among them."""
 
+import base64
 import os
 import zlib
 from collections import Counter
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from outlierscope.llm import (decontamination, html_text, language, near_duplicates, packing, sharding, token_counts,
                               token_files, toxicity, vector_search)
 from outlierscope.session import fresh_dir
@@ -194,6 +196,9 @@ def test_all_sections_of_an_article_stay():
                  f"<div class='content sidebar'><h1>Title</h1>{long}{short}</div>",
                  f"<div><h2>Title</h2><div>{long}</div><div>{short}</div></div>"):
         assert html_text.main_text(f"<body>{menu}{page}{menu}</body>").splitlines() == whole, page
+    for name in ("comment-list", "user-comments", "ad-slot", "cookie-banner", "related_posts"):
+        part = f"<div class='{name}'><p>Someone else says this, and it is no part of the article.</div>"
+        assert html_text.main_text(f"<article class='entry'><div class='entry-header'><h1>Title</h1></div>{long}{part}{short}</article>").splitlines() == whole
     advert = "<div class=ad>Buy this, it is long. And good.</div>"
     assert html_text.main_text(f"{advert}<article><h1>Title</h1></article>") == "Title"
     assert html_text.main_text("<p>Before <span class=share>Share <span>it</span> now</span> after.") == "Before\nafter."
@@ -316,6 +321,34 @@ def test_language_of_held_out_documents(spark, odd):
     assert language.predict_languages(odd, language.fit_languages(table.limit(0))).where("lang_pred = 'und'").count() == len(ODD)
 
 
+def test_text_in_no_learned_language_is_dropped(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
+    learned = language.fold(F.col("doc_id"), 4) != 2
+    model = language.fit_languages(docs.where(learned), others=True)
+    held_out = docs.where(~learned & F.col("text").rlike(r"\p{L}"))
+    assert language.with_known_language(held_out, model).count() >= 0.98 * held_out.count()
+    r = np.random.default_rng(1)
+    # made up: one letter, encoded data, shuffled letters, and languages that the model has not seen
+    other = ["x" * 3000, base64.b64encode(r.bytes(3000)).decode(), r.bytes(500).hex(), "日本語の文章はこのように書かれています。", "Русский язык",
+             " ".join("".join(r.permutation(list("wherever" + w))) for w in "these words may once have been".split()),
+             "Suomen kieli on uralilaisten kielten itämerensuomalaiseen ryhmään kuuluva kieli"]
+    assert language.with_known_language(spark.createDataFrame([(i, t) for i, t in enumerate(other)], "id int, text string"), model).count() == 0
+
+
+def test_pipeline_keeps_clean_documents_and_packs_them(spark, sf0001):
+    docs = {r["doc_id"]: r for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    toxic = {r["doc_id"] for r in spark.read.parquet(f"{sf0001}/labels.parquet").where("toxic = 1").collect()}
+    packed = corpus_pipeline.run(spark, sf0001).collect()
+    kept = {r["doc_id"] for r in packed}
+    texts = [docs[d]["text"] for d in kept]
+    assert len(set(texts)) == len(texts) and 0.7 * len({r["text"] for r in docs.values()}) < len(kept) < len(docs)
+    assert len(kept & toxic) < 0.5 * len(toxic) + 1
+    sizes = Counter()
+    for r in packed:
+        sizes[r["sequence_id"]] += r["length"]
+    assert max(sizes.values()) <= 1024
+
+
 def test_recounted_tokens_equal_a_full_count(spark, odd, library):
     r = np.random.default_rng(8)
     docs = [(d, t) for d, t in ODD if d not in (None, 3)] + [
@@ -386,6 +419,16 @@ def test_benchmark_items_are_found_with_other_values(spark, odd):
     assert decontamination.without_contaminated(odd, items.limit(0)).count() == len(ODD)
 
 
+def test_changed_numbers_and_names_are_found_wherever_they_stand(spark):
+    """The questions are invented."""
+    item = "Natalia saves 1,200 dollars for a trip. Natalia then pays 2.5 percent of it to the bank, and how much is left for her?"
+    items = spark.createDataFrame([(1, item), (2, "Count the clips"), (3, "left")], "item_id long, text string")
+    docs = [(1, item), (2, item.replace("1,200", "900")), (3, item.replace("Natalia", "Julia").replace("2.5", "3")), (4, item.replace("Natalia", "Julia", 1)),
+            (5, "Now count the clips."), (6, "Count all the clips"), (7, ""), (8, "Left? Gone.")]
+    got = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 1), (2, 1), (3, 1), (1, 3), (2, 3), (3, 3), (4, 3)}
+
+
 def test_values_must_fit_within_each_occurrence(spark):
     """The questions are invented."""
     apples = "Anna has 12 apples and gives 5 kg of them to Ben so how many apples are left when 12 apples rot?"
