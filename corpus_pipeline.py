@@ -3,6 +3,10 @@
 ``STAGES`` lists the steps in order. Each takes (spark, docs, sf_dir) and works
 on all that the step before it kept; ``run`` writes each result and reads it
 again, so a step never depends on an earlier one's executors.
+
+Documents with a null or empty text pass the toxicity step and go with the language step, as they
+are in no language. Of rows that repeat one document, or its text, one stays. An empty table
+gives an empty result. All steps but the last keep the columns of documents as they are.
 """
 
 from __future__ import annotations
@@ -23,8 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a language; those without a letter go."""
-    return with_known_language(docs, fit_languages(docs))
+    """Documents in a language that labelled ones are in; those without a letter, in others or in none go."""
+    return with_known_language(docs, fit_languages(docs, others=True))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
