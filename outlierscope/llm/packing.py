@@ -4,14 +4,16 @@ Which lengths share a sequence is decided on the length histogram alone, whose
 size does not grow with the corpus, as a configuration linear program: choose
 how often to use each pattern (a set of lengths that fits) so that every piece
 is placed. Multiplicative weights price the lengths by how far they lag behind,
-a knapsack dynamic program finds the best-priced pattern, and it is taken as
-often as the remaining pieces allow, so every step is whole. The few pieces
+a knapsack dynamic program finds the best-priced pattern, and it is taken a whole
+number of times, in small steps where few lengths depend on each other. This is done for each
+of a few ways to set the first prices, and the one with the fewest sequences counts. The few pieces
 left go to the fullest sequence that still has room for them. Spark then ranks
 the pieces of each length and looks up their places.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -28,7 +30,13 @@ from outlierscope.llm.frames import documents, id_and_text, written
 CAPACITY = 1024
 END_ID = 2
 LEARNING_RATE = 0.05
-LONG = 1.2  # above 1, as long pieces are harder to place than their share of a sequence tells
+# How much the first prices favour long pieces. With 1, patterns that fill a sequence exactly come first; above 1,
+# pieces that are harder to place than their share of a sequence tells. Which is better depends on the lengths.
+FAVOURS = (1.0, 1.2)
+# With few different lengths, one pattern taken to the end can use up what others need. So the fewer there are, the
+# smaller the steps, and prices follow in between; from this many lengths on, a pattern is taken as often as it fits.
+MANY_LENGTHS = 200
+SMALLEST_STEP = 0.02
 RESERVE = 16  # pieces of each length left out of the patterns, so that rare lengths find others to share with
 GROUP_ROWS = 100_000
 
@@ -50,6 +58,10 @@ def best_pattern(price: np.ndarray, capacity: int) -> Counter:
 
 def solve_packing(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[Counter, int]]:
     """Patterns and how often to use each, placing exactly ``counts[L]`` pieces of every length L."""
+    return min((_solve(counts, capacity, favour) for favour in FAVOURS), key=lambda used: sum(times for _, times in used))
+
+
+def _solve(counts: np.ndarray, capacity: int, favour: float) -> list[tuple[Counter, int]]:
     total = counts.astype(np.int64)
     left, used = total.copy(), []
     if left[capacity]:
@@ -57,10 +69,11 @@ def solve_packing(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[Co
         left[capacity] = 0
     lengths = np.arange(capacity + 1)
     spare = np.maximum(left - RESERVE, 0)
+    step = min(1.0, max(SMALLEST_STEP, np.count_nonzero(spare) / MANY_LENGTHS))
     while spare.any():
-        price = np.where(spare > 0, (lengths / capacity)**LONG * np.exp(LEARNING_RATE * spare / np.maximum(total, 1)), 0)
+        price = np.where(spare > 0, (lengths / capacity)**favour * np.exp(LEARNING_RATE * spare / np.maximum(total, 1)), 0)
         pattern = best_pattern(price, capacity)
-        times = min(int(spare[n]) // k for n, k in pattern.items())
+        times = math.ceil(step * min(int(spare[n]) // k for n, k in pattern.items()))
         for n, k in pattern.items():
             if times:
                 spare[n] -= k * times

@@ -395,6 +395,13 @@ def test_packing_solution_is_near_its_bound():
     assert sum(times for _, times in solution) <= 1.005 * lengths.sum() / 1024
 
 
+@pytest.mark.parametrize("lengths", [(171, 342, 511), (147, 366, 511)])
+def test_packing_finds_patterns_without_free_room(lengths):
+    counts = np.zeros(1025, np.int64)
+    counts[list(lengths)] = 1000
+    assert sum(times for _, times in packing.solve_packing(counts)) <= 1010
+
+
 def test_packing_fills_the_room_beside_a_very_common_length():
     counts = np.zeros(1025, np.int64)
     counts[101:401], counts[600] = 16, 2400
