@@ -29,7 +29,7 @@ SAMPLE_DOCUMENTS = 300  # per language, to learn from
 SAMPLE_WORDS = 60  # of each, evenly spread over the text
 EPOCHS = 6
 LONGEST = 30  # bytes read at once; longer words are read in parts
-MAX_KNOWN = 500_000
+MAX_KNOWN = 250_000
 UNKNOWN = "und"
 OTHER_SHARE = 0.33  # made-up words for each word to learn from
 HELD_OUT = 5  # one in so many of the sampled documents sets the limit for other text
