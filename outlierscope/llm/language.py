@@ -294,6 +294,8 @@ def with_known_language(docs: DataFrame, model: dict) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(_languages(shared, batch.column("text"))[0] != UNKNOWN))
+        for held in ("known", "table"):  # the worker goes on to other steps, which need the room
+            shared.value.get(held, {}).clear()
 
     return docs.mapInArrow(keep, docs.schema)
 
