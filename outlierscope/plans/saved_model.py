@@ -179,6 +179,26 @@ def score_wide_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.rows.select("wide_id", "cluster", "score", "is_outlier")
 
 
+def explain_wide_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures set each flagged six-measure row apart from its cluster, the strongest first.
+
+    ``share`` is the measure's part of the squared distance to the centre, and ``expected`` the centre's own value.
+    """
+    model = load_saved_model(spark, data_dir, 3)
+    wide = read_table(spark, data_dir, "wide_points")
+    d = det.centroid_outliers(wide, WIDE, factor=5.0, model=model.model, bounds=model.bounds)
+    flagged = d.rows.where("is_outlier").dropDuplicates(["wide_id"]).join(F.broadcast(model.model.frame(spark)), "cluster")
+    measures = []
+    for i, (name, (lo, hi)) in enumerate(zip(WIDE, model.bounds.pairs())):
+        apart = F.col("features")[i] - F.col("center")[i]
+        measures.append(F.struct(
+            (-apart * apart / F.col("score")).alias("less"), F.lit(i).alias("place"), F.lit(name).alias("measure"),
+            F.col(name).alias("value"), ft.unscale_expr(F.col("center")[i], lo, hi).alias("expected")))
+    ranked = flagged.select("wide_id", F.posexplode(F.array_sort(F.array(*measures))).alias("before", "m"))
+    return ranked.select("wide_id", "m.measure", "m.value", "m.expected", F.abs("m.less").alias("share"),
+                         (F.col("before") + 1).alias("rank"))
+
+
 def knn_outliers_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbour detector on points against model 4, without fitting."""
     model = load_saved_model(spark, data_dir, 4)
