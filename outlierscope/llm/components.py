@@ -9,9 +9,12 @@ from outlierscope.llm.frames import written
 
 
 def _star(pairs: DataFrame) -> DataFrame:
-    """Link every node's neighbours ``v``, and the node ``u`` itself, to the smallest of them."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("root"))
-    least = least.withColumn("root", F.least("u", "root"))
+    """Link every node's neighbours ``v``, and the node ``u`` itself, to the smallest of them.
+
+    The smallest ones are written first. Joined straight after their grouping, all neighbours of one node would go to one
+    task; two plain tables Spark joins by broadcast or, where a node has very many neighbours, in several tasks.
+    """
+    least = written(pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("root")), "least")
     return pairs.join(least, "u").select(F.explode(F.array("u", "v")).alias("node"), "root")
 
 
@@ -28,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = pairs.union(pairs.select("root", "node")).toDF("u", "v")
         # larger neighbours move to the smallest neighbour, then each node's smaller neighbours do
-        larger = _star(both).where("node > root").distinct()
+        larger = written(_star(both).where("node > root").distinct(), "larger")
         pairs = written(_star(larger.toDF("u", "v")).where("node > root").distinct(), "components")
         parents = pairs.select(F.col("root").alias("node")).distinct()
         several = pairs.groupBy("node").count().where("count > 1").select("node")

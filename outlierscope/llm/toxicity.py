@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlierscope.llm.frames import documents, fold, id_and_text, written
@@ -25,9 +25,9 @@ from outlierscope.llm.words import CodedTexts, coded_texts
 SAMPLE_TOXIC, SAMPLE_CLEAN = 4000, 8000  # labelled documents to learn from
 CHANCE = 0.1  # terms expected to be chosen by chance alone
 MIN_ODDS = 20.0  # times the usual odds that a context is toxic
-MAX_TERMS = 5000
 CONTEXT = 8  # words on either side in which a quotation must open and close
 OPENING, CLOSING = "\"“„«‹‘", "\"”“»›’"
+MOST_HELD = 300_000  # trie nodes that the automaton's states may hold before they are made anew
 COMMON = 3  # contexts in clean documents that make a word an ordinary one
 
 
@@ -62,10 +62,15 @@ class TermMatcher:
                     self.deepest.append(0)
                 self.deepest[node] = max(self.deepest[node], allowed)
             self.end[node] = allowed
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without states, so that many different words do not fill the memory."""
         self.states: dict[tuple, int] = {}
         self.members: list[tuple] = []
         self.result: list[int] = []
         self.moves: list[dict[str, int]] = []
+        self.held = 0
         self.start = self._state({0: 0})
 
     def _state(self, edits: dict[int, int]) -> int:
@@ -83,6 +88,7 @@ class TermMatcher:
         key = tuple(sorted(edits.items()))
         if key not in self.states:
             self.states[key] = len(self.members)
+            self.held += len(key)
             self.members.append(key)
             self.moves.append({})
             hits = [n for node, n in key if n <= self.end[node]]
@@ -106,6 +112,8 @@ class TermMatcher:
     def match(self, word: str) -> int:
         if word in self.ordinary:
             return 0
+        if self.held > MOST_HELD:
+            self._forget()
         state, moves = self.start, self.moves
         for letter in word:
             target = moves[state].get(letter)
@@ -175,7 +183,7 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     surprise = F.col("n") * (share * F.log(share / usual) + rest)
     odds = F.col("bad") / (F.col("n") - F.col("bad") + 0.25) / (usual / (1 - usual))
     found = counts.where((odds >= MIN_ODDS) & (surprise > math.log(total["words"] / CHANCE)))
-    terms = [r["word"] for r in found.orderBy(F.desc(surprise), "word").select("word").limit(MAX_TERMS).collect()]
+    terms = [r["word"] for r in found.orderBy(F.desc(surprise), "word").select("word").collect()]
 
     def misspelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = TermMatcher(terms)
@@ -204,9 +212,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXIC,
     Without labelled documents there are no terms, and every text is clean.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.distinct().withColumn("n", F.row_number().over(first)).where(
-        F.col("n") <= F.when(F.col("toxic") == 1, toxic).otherwise(clean)).drop("n")
+    # each class by itself: with a plain limit, every task keeps only its own first rows
+    bad, good = (known.where(F.col("toxic") == label).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+                 for label, most in ((1, toxic), (0, clean)))
+    chosen = bad.union(good)
     sample = written(id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "labelled")
     terms, ordinary = learn_terms(sample)
     shared = docs.sparkSession.sparkContext.broadcast({"terms": terms, "ordinary": ordinary})

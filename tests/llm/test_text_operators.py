@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from outlierscope.llm import (decontamination, html_text, language, near_duplicates, packing, sharding, token_counts,
+from outlierscope.llm import (components, decontamination, html_text, language, near_duplicates, packing, sharding, token_counts,
                               token_files, toxicity, vector_search)
 from outlierscope.session import fresh_dir
 
@@ -128,6 +128,41 @@ def test_misspelled_terms_match_within_their_edits():
     assert {w: matcher.match(w) for w in words} == words
 
 
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_matches_equal_edit_distances_also_when_states_are_made_anew(monkeypatch):
+    monkeypatch.setattr(toxicity, "MOST_HELD", 2000)
+    r = np.random.default_rng(17)
+    terms = ["".join(r.choice(list("abcd"), r.integers(3, 13))) for _ in range(40)]
+    matcher, most = toxicity.TermMatcher(terms), 0
+    for i in range(1500):
+        word = list(terms[r.integers(40)])
+        for _ in range(r.integers(0, 4)):
+            at = int(r.integers(len(word) + 1))
+            word[at:at + int(r.integers(2))] = r.choice(list("abcde"), r.integers(2))
+        word = "".join(word)
+        want = 1 if word in terms else 2 if any(_edits(word, t) <= toxicity.edits_allowed(t) for t in terms) else 0
+        assert matcher.match(word) == want, word
+        most = max(most, matcher.held)
+    assert 2000 < most < 4000
+
+
+def test_components_of_a_node_with_very_many_links(spark):
+    star = spark.range(1, 3001).selectExpr("id * 2 a", "7L b")
+    chain = spark.range(50).selectExpr("10001 + id * 2 a", "10003 + id * 2 b")
+    found = components.connected_components(star.union(chain).union(spark.sql("select 5L, 5L")))
+    got = {r["node"]: r["component"] for r in found.collect()}
+    assert got == {7: 2, **{i * 2: 2 for i in range(1, 3001)}, **{10001 + i * 2: 10001 for i in range(51)}}
+    assert found.count() == len(got)
+
+
 def test_short_terms_match_misspelled_but_not_as_ordinary_words(spark):
     """The insults and the labels are invented."""
     r = np.random.default_rng(13)
