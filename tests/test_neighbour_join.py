@@ -64,3 +64,21 @@ def test_detector_with_every_row_in_the_sample(spark):
         mean = want[final == r["final_cluster"]].mean()
         assert np.isclose(r["score"], want[r["point_id"]], rtol=1e-9, atol=1e-18) and np.isclose(r["score_mean"], mean)
         assert r["is_outlier"] == (want[r["point_id"]] > 6.2 * mean)
+
+
+def test_few_points_ask_other_cells():
+    """Cells do not overlap, so only points at their edges are compared with a second one."""
+    x = np.random.default_rng(2).random((20_000, 2))
+    tree, number = nj.cut_space(x[:640], 10)
+    cell = tree.of(x)
+    assert 10 <= number <= 20 and set(cell) == set(range(number)) and np.bincount(cell).max() < 2 * len(x) / 10
+    boxes = nj.Boxes(*(np.array([f(x[cell == c], axis=0) for c in range(number)]) for f in (np.min, np.max)))
+    gaps = boxes.gaps(x[:, None], x[:, None])
+    assert (np.sort(gaps, axis=1)[:, 1] < 0.01 ** 2).mean() < 0.2
+    assert (np.sort(gaps, axis=1)[:, 1] > 0).all()
+
+
+def test_cells_of_points_that_share_a_coordinate():
+    x = np.vstack([np.column_stack([np.full(500, 0.5), np.linspace(0, 1, 500)]), [[1.0, 0.5]]])
+    tree, number = nj.cut_space(x, 20)
+    assert np.bincount(tree.of(x), minlength=number).max() <= 25 and number < 50
