@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from outlierscope.plans.monitoring import prior_stats
 from outlierscope.session import fresh_dir
 from outlierscope.sources.sinks import write_table
-from outlierscope.sources.tables import SavedModel, load_saved_model
+from outlierscope.sources.tables import SavedModel, files_of_table, load_saved_model
 from outlierscope.streaming.commits import CommitLog, Stats, attempt_folder, merge_stats, new_attempt, score_stats
 from outlierscope.streaming.scoring import point_stream, score_batch
 
@@ -88,5 +88,6 @@ def alert_points_stream(spark: SparkSession, data_dir: str, out: str | None = No
     """
     out = out or fresh_dir(spark, "alert-points")
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/points.parquet").schema
-    run_alerts(point_stream(spark, data_dir, schema, "points.parquet"), load_saved_model(spark, data_dir, 1), out).awaitTermination()
+    folder, files = files_of_table(spark, data_dir, "points")
+    run_alerts(point_stream(spark, folder, schema, files), load_saved_model(spark, data_dir, 1), out).awaitTermination()
     return judged_points(spark, out)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlierscope.plans.lines import write_ingested_lines
 from outlierscope.session import fresh_dir
-from outlierscope.sources.tables import read_table
+from outlierscope.sources.tables import files_of_table, read_table
 
 LINE_SCHEMA = "source string, line_no bigint, value string, ingested_at timestamp"
 
@@ -47,7 +47,7 @@ def ingest_point_lines_stream(spark: SparkSession, data_dir: str, out: str | Non
     """
     out = out or fresh_dir(spark, "ingest-point-lines-stream")
     read_table(spark, data_dir, "point_lines").schema  # fail early if the table is missing
-    stream = line_stream(spark, data_dir, "point_lines.parquet")
+    stream = line_stream(spark, *files_of_table(spark, data_dir, "point_lines"))
     query = run_line_ingestion(stream, f"{out}/clean", f"{out}/quarantine", f"{out}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out}/clean").select("source", "line_no", "x", "y", "ingested_at")

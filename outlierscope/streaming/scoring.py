@@ -17,7 +17,7 @@ from outlierscope.operators import clustering as cl
 from outlierscope.operators import scoring as sc
 from outlierscope.plans.saved_model import XY, scaled_usable
 from outlierscope.session import fresh_dir
-from outlierscope.sources.tables import SavedModel, load_saved_model, read_table
+from outlierscope.sources.tables import SavedModel, files_of_table, load_saved_model, read_table
 from outlierscope.streaming.commits import CommitLog, Stats, attempt_folder, merge_stats, new_attempt, score_stats
 
 
@@ -76,6 +76,7 @@ def score_points_stream(spark: SparkSession, data_dir: str, out: str | None = No
     model = load_saved_model(spark, data_dir, 1)
     schema = read_table(spark, data_dir, "points").schema
     out = out or fresh_dir(spark, "score-points-stream")
-    stream = point_stream(spark, data_dir, schema, "points.parquet")
+    folder, files = files_of_table(spark, data_dir, "points")
+    stream = point_stream(spark, folder, schema, files)
     run_scoring(stream, model, out, f"{out}/checkpoint").awaitTermination()
     return flagged_result(spark, out)

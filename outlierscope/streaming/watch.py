@@ -19,7 +19,7 @@ from outlierscope.plans.lines import LINE_KEY, split_landed_lines
 from outlierscope.plans.saved_model import XY, scaled_usable
 from outlierscope.session import fresh_dir
 from outlierscope.sources.sinks import path_exists, subfolders, without_known, write_outliers
-from outlierscope.sources.tables import SavedModel, load_saved_model
+from outlierscope.sources.tables import SavedModel, files_of_table, load_saved_model
 from outlierscope.streaming.commits import CommitLog, attempt_folder, merge_stats, new_attempt, score_stats
 from outlierscope.streaming.ingest import line_stream
 from outlierscope.streaming.scoring import with_running_flags
@@ -91,6 +91,6 @@ def watch_point_files_stream(spark: SparkSession, data_dir: str, out: str | None
     the last one stopped, wherever that was. By default it is a new folder.
     """
     out = out or fresh_dir(spark, "watch-point-files")
-    run_watch(line_stream(spark, data_dir, "point_lines.parquet"), load_saved_model(spark, data_dir, 1), out).awaitTermination()
+    run_watch(line_stream(spark, *files_of_table(spark, data_dir, "point_lines")), load_saved_model(spark, data_dir, 1), out).awaitTermination()
     write_report(spark, out)
     return watched_lines(spark, out)

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from outlierscope.plans import lines, saved_model
-from outlierscope.streaming import ingest, scoring
+from outlierscope.streaming import alerts, ingest, scoring, watch
 from outlierscope.sources.tables import load_saved_model
 
 
@@ -89,3 +89,12 @@ def test_append_new_adds_only_new_keys_both_ways(spark):
         append_new(again, path, ["source", "line_no"], limit)
         got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
         assert got == [("a", 1, 1.0), ("a", 2, 2.0), ("b", 1, 3.0)]
+
+
+def test_streams_read_tables_that_are_folders_of_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("point_lines", "points", "saved_centres", "saved_bounds"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for stream in (ingest.ingest_point_lines_stream, scoring.score_points_stream,
+                   watch.watch_point_files_stream, alerts.alert_points_stream):
+        assert stream(spark, folder).count() == stream(spark, sf0001).count() > 0
