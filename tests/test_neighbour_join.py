@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from outlierscope.functions.nearest import sqdist_matrix
 from outlierscope.operators import neighbour_join as nj
+from outlierscope.operators import neighbours as nb
 from outlierscope.plans import detectors as det
 
 
@@ -82,3 +83,17 @@ def test_cells_of_points_that_share_a_coordinate():
     x = np.vstack([np.column_stack([np.full(500, 0.5), np.linspace(0, 1, 500)]), [[1.0, 0.5]]])
     tree, number = nj.cut_space(x, 20)
     assert np.bincount(tree.of(x), minlength=number).max() <= 25 and number < 50
+
+
+def test_a_row_is_compared_with_few_sampled_points(monkeypatch):
+    counted = []
+    monkeypatch.setattr(nb, "sqdist_matrix", lambda a, b: counted.append(len(a) * len(b)) or sqdist_matrix(a, b))
+    r = np.random.default_rng(3)
+    for scale in (1, 1e200):  # squares of the larger ones are infinite
+        x, sample = scale * r.random((5000, 2)), scale * np.vstack([r.random((2000, 2)), np.full((50, 2), 0.5)])
+        best = np.full((len(x), 5), np.nan)
+        nb._merge_nearest(best, x, sample)
+        with np.errstate(over="ignore"):
+            assert np.array_equal(np.sort(best, axis=1), np.sort(sqdist_matrix(x, sample), axis=1)[:, :5])
+        if scale == 1:
+            assert sum(counted) < len(x) * len(sample) / 5
