@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from outlierscope.plans import lines, saved_model
 from outlierscope.sources.point_files import write_point_files
@@ -48,6 +49,17 @@ def test_several_tasks_share_a_file_where_files_can_be_joined(spark, out):
     assert _files(out) == {"bulk.txt": "".join(f"{i},0\n" for i in reversed(range(50_000)))}
 
 
+def test_copies_are_dropped_without_another_shuffle(spark, out, monkeypatch):
+    plans = []
+    write = DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, path: plans.append(self._df) or write(self, path))
+    table = spark.range(3000).selectExpr("concat('day/', id % 3, '.txt') source", "id div 6 line_no", "concat(id div 6, ',1') value")
+    write_point_files(table, out, once=True)
+    assert _files(out) == {f"day/{s}.txt": "".join(f"{i},1\n" for i in range(500)) for s in range(3)}
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
+
+
 def test_a_failed_write_leaves_nothing_and_can_be_repeated(spark, out):
     good = spark.sql("select 'a/b.txt' source, 1L line_no, '1,2' value")
     with pytest.raises(ValueError):
