@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from outlierscope.plans import lines, saved_model
+from outlierscope.sources import point_files
 from outlierscope.sources.point_files import write_point_files
 
 
@@ -60,6 +61,13 @@ def test_copies_are_dropped_without_another_shuffle(spark, out, monkeypatch):
     assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
 
 
+def test_tasks_write_local_files_under_their_own_paths(spark, out, monkeypatch):
+    monkeypatch.setattr(point_files, "_publish", None)  # nothing is left to be moved file by file
+    table = spark.range(3000).selectExpr("concat('day/', id % 300, '.txt') source", "id line_no", "if(id < 300, null, concat('\u00e9', id)) value")
+    write_point_files(table, out)
+    assert _files(out) == {f"day/{s}.txt": "\n" + "".join(f"\u00e9{i}\n" for i in range(s + 300, 3000, 300)) for s in range(300)}
+
+
 def test_a_failed_write_leaves_nothing_and_can_be_repeated(spark, out):
     good = spark.sql("select 'a/b.txt' source, 1L line_no, '1,2' value")
     with pytest.raises(ValueError):
