@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from outlierscope.functions.nearest import nearest_labels, sqdist_matrix
+from outlierscope.functions.nearest import Cells, nearest_labels, sqdist_matrix
+from outlierscope.operators import neighbours as nb
 
 
 def _points(n, seed=1):
@@ -19,3 +20,13 @@ def test_labels_by_cell_are_those_of_all_centres():
     assert valid[:-1].all() and not valid[-1]
     all_distances[np.arange(len(x) - 1), idx[:-1]] = np.inf
     assert (nearest_labels(x, centres, idx)[0][:-1] == all_distances.argmin(axis=1)).all()
+
+
+def test_a_row_is_compared_with_few_of_many_points():
+    targets = _points(700)[:1400]  # half of them lie close together
+    x = targets[::3]
+    near = np.full((len(x), 5), np.nan)
+    cells = Cells(targets, 5)
+    nb._merge_nearest_by_cell(near, x, cells)
+    assert (np.sort(near) == np.sort(sqdist_matrix(x, targets))[:, :5]).all()
+    assert sum(d.size for _, _, d in cells.distances(x)) < 100 * len(x)
