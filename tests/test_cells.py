@@ -1,9 +1,11 @@
-"""Looking up near points by cell."""
+"""Looking up near points by cell, and running both detectors in shared passes."""
 
 import numpy as np
 
 from outlierscope.functions.nearest import Cells, nearest_labels, sqdist_matrix
+from outlierscope.operators import clustering as cl
 from outlierscope.operators import neighbours as nb
+from outlierscope.plans import detectors as det
 
 
 def _points(n, seed=1):
@@ -30,3 +32,17 @@ def test_a_row_is_compared_with_few_of_many_points():
     nb._merge_nearest_by_cell(near, x, cells)
     assert (np.sort(near) == np.sort(sqdist_matrix(x, targets))[:, :5]).all()
     assert sum(d.size for _, _, d in cells.distances(x)) < 100 * len(x)
+
+
+def test_both_detectors_share_their_passes_and_keep_their_flags(spark, monkeypatch):
+    blob = "floor(id % 4000 / 100) * 7"
+    points = spark.range(4000).selectExpr("id % 3990 point_id", f"{blob} + sin(id * id) + if(id % 997 = 5, 9, 0) x",
+                                          f"if(id = 7, null, {blob} % 50 + cos(id * 3)) y").coalesce(4)
+    a = det.centroid_outliers(points, ["x", "y"], "point_id").rows.where("is_outlier")
+    b = det.knn_outliers(points, ["x", "y"], "point_id").rows.where("is_outlier")
+    want = [sorted(r[0] for r in rows.select("point_id").collect()) for rows in (a, b)]
+    rounds, one_round = [], cl.lloyd_round
+    monkeypatch.setattr(cl, "lloyd_round", lambda *args: rounds.append(1) or one_round(*args))
+    rows = det.both_detectors(points, ["x", "y"], "point_id").collect()
+    assert [sorted(r["point_id"] for r in rows if r[flag]) for flag in ("flagged_a", "flagged_b")] == want
+    assert len(rows) == 3999 and all(want) and len(rounds) == 5
